@@ -162,7 +162,7 @@ WHERE district_id IS NOT NULL AND name IS NOT NULL AND pop IS NOT NULL
   AND lat IS NOT NULL AND lon IS NOT NULL AND month IS NOT NULL
 GROUP BY district_id, name, pop, lat, lon, month""")
 
-PRODUCT_MONTHLY_SQL = with_enriched("""
+PRODUCT_MONTHLY_SELECT = """
 SELECT product_id, product_name, category, criticality, month,
        CAST(coalesce(sum(consumption), 0) AS BIGINT) AS total_consumption,
        CAST(coalesce(sum(consumption_value), 0) AS BIGINT) AS total_value,
@@ -172,7 +172,8 @@ SELECT product_id, product_name, category, criticality, month,
 FROM e
 WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
   AND criticality IS NOT NULL AND month IS NOT NULL
-GROUP BY product_id, product_name, category, criticality, month""")
+GROUP BY product_id, product_name, category, criticality, month"""
+PRODUCT_MONTHLY_SQL = with_enriched(PRODUCT_MONTHLY_SELECT)
 
 GLOBAL_KPIS_SQL = with_enriched("""
 , bounds AS (SELECT max(month) AS m, CAST(max(month) - INTERVAL 1 MONTH AS DATE) AS p FROM e),
