@@ -41,6 +41,7 @@ def build_session(
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
@@ -51,14 +52,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when unset."""
+    """The shared checkpoint folder of the session, or None when unset.
+
+    The configured ``spark.checkpoint.dir`` wins; otherwise the folder set on
+    the context with ``setCheckpointDir``.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     try:
-        found = spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext.getCheckpointDir() or None
     except Exception:
-        found = None
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+        return None
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
