@@ -149,3 +149,21 @@ def load_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out = _out(spark, out_dir, "marts")
     refresh(Inputs(spark, data_dir), out, if_missing=True)
     return mart_inventory(spark, out)
+
+
+STOCK_LEDGER_SQL = """
+SELECT product_id, district_id, month, consumption, stock_beginning, orders_received,
+       CASE WHEN stock_beginning + orders_received - consumption IS NOT NULL
+            THEN GREATEST(0, stock_beginning + orders_received - consumption) END AS stock_end,
+       CAST(CASE WHEN stock_beginning + orders_received - consumption IS NULL THEN NULL
+                 WHEN GREATEST(0, stock_beginning + orders_received - consumption) = 0 THEN 1 ELSE 0 END AS INTEGER)
+         AS stockout,
+       rainfall_mm
+FROM consumption_monthly"""
+
+FACT_ROWS_SQL = "SELECT * FROM consumption_monthly"
+
+INGEST_PROFILE_SQL = """
+SELECT (SELECT count(*) FROM products) AS n_products, (SELECT count(*) FROM districts) AS n_districts,
+       count(*) AS n_facts, avg(stockout) AS stockout_mean, min(month) AS first_month, max(month) AS last_month
+FROM consumption_monthly"""

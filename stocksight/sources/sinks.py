@@ -10,8 +10,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV exchange copy with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """A CSV exchange copy with a header row; leading and trailing blanks are kept as data."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_by_month(fact: DataFrame, path: str) -> None:

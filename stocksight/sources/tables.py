@@ -51,7 +51,13 @@ def read_parquet(spark: SparkSession, path: str, table: str | None = None) -> Da
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV with a header row as text, then conform it to ``table``."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return conform(df, table)
 
 
