@@ -45,8 +45,7 @@ def test_upsert_stream_resumes_and_matches_batch_merge(spark):
     paths = _split_reports(DATA, 6)
     landing = tempfile.mkdtemp(prefix="landing-")
     inputs = marts.Inputs(spark, DATA)
-    table = f"{out}/fact"
-    rs.initialise_merged_table(inputs.fact, table)
+    table = f"{out}/winners"
     for p in paths[:3]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
     q = rs.start_upsert_stream(spark, rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
@@ -56,24 +55,32 @@ def test_upsert_stream_resumes_and_matches_batch_merge(spark):
     q = rs.start_upsert_stream(spark, rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
     q.awaitTermination()
     want = rows_of_duck(duck_for(DATA), rs.UPSERT_STOCK_REPORTS_SQL)
-    assert_same_rows(rows_of_spark(rs.read_merged_fact(spark, table)), want)
+
+    def merged():
+        return rs.merged_fact(inputs.fact, rs.read_winners(spark, table))
+
+    assert_same_rows(rows_of_spark(merged()), want)
     # Applying the same reports again, in one batch, changes nothing.
     rs.merge_report_batch(spark, table, inputs.reports)
-    assert_same_rows(rows_of_spark(rs.read_merged_fact(spark, table)), want)
+    assert_same_rows(rows_of_spark(merged()), want)
 
 
 def test_merge_is_order_independent(spark):
     out = tempfile.mkdtemp(prefix="merge-order-")
     inputs = marts.Inputs(spark, scale_dir("odd"))
-    table = f"{out}/fact"
-    rs.initialise_merged_table(inputs.fact, table)
+    table = f"{out}/winners"
     reports = inputs.reports
     late = reports.filter("report_id % 2 = 0")
     early = reports.filter("report_id % 2 = 1")
     rs.merge_report_batch(spark, table, late)
     rs.merge_report_batch(spark, table, early)
     want = rows_of_duck(duck_for(scale_dir("odd")), rs.UPSERT_STOCK_REPORTS_SQL)
-    assert_same_rows(rows_of_spark(rs.read_merged_fact(spark, table)), want)
+    assert_same_rows(rows_of_spark(rs.merged_fact(inputs.fact, rs.read_winners(spark, table))), want)
+
+
+def test_upsert_job_writes_merged_fact(spark):
+    got = rs.upsert_stock_reports(spark, scale_dir("odd"), tempfile.mkdtemp(prefix="upsert-job-"))
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(scale_dir("odd")), rs.UPSERT_STOCK_REPORTS_SQL))
 
 
 def test_latest_reports_stream_counts_each_submission_once(spark):
