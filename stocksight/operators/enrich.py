@@ -87,6 +87,18 @@ def latest_rows(e: DataFrame, months_from: DataFrame | None = None) -> DataFrame
     return e.filter(F.col("month") == latest_month(source))
 
 
+def latest_rows_by_join(e: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
+    """Rows of the greatest month, as an equi-join with the one-row greatest month.
+
+    The month side is a global aggregate, exactly one row, so broadcasting it
+    is bounded; this form lets dynamic partition pruning skip other month
+    folders of a month-partitioned fact.
+    """
+    source = e if months_from is None else months_from
+    latest = source.agg(F.max("month").alias("_latest"))
+    return e.join(F.broadcast(latest), F.col("month") == F.col("_latest"), "inner").drop("_latest")
+
+
 def previous_rows(e: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
     """Rows of the calendar month before the latest; may be empty."""
     source = e if months_from is None else months_from

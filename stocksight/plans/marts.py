@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from stocksight import schemas
 from stocksight.operators import alerts as alert_ops
 from stocksight.operators import kpis
 from stocksight.operators import quality
+from stocksight.operators.enrich import JOINED_COLUMNS
 from stocksight.plans.common import Inputs
 from stocksight.session import output_dir
 from stocksight.sources.sinks import write_parquet
 
+LOG = logging.getLogger(__name__)
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else output_dir(spark, name)
@@ -23,10 +28,10 @@ def _read_back(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def clean_and_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the joined facts, then write the enriched table and both monthly marts.
+    """Write the enriched table, its validation findings and both monthly marts.
 
-    The three validation findings are computed and returned alongside (they
-    never stop the job or remove rows). Returns the enriched table as written.
+    The findings never stop the job or remove rows. Returns the enriched
+    table as written.
     """
     inp = Inputs(spark, data_dir)
     out = _out(spark, out_dir, "clean")
@@ -35,15 +40,23 @@ def clean_and_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def run_clean(inp: Inputs, out: str) -> DataFrame:
-    """Write enriched, district_monthly and product_monthly under ``out``; return the findings.
+    """Write enriched, district_monthly and product_monthly under ``out``; report the findings.
 
-    The monthly marts are aggregated from the written enriched table, so the
-    join and derivation run once and a lost executor recomputes from storage,
-    not from the raw inputs.
+    The validation findings (negative consumption, NULL cells, repeated keys)
+    are written to ``out/validation_report`` and logged; they never stop the
+    job or remove rows. The monthly marts are aggregated from the written
+    enriched table, so the join and derivation run once and a lost executor
+    recomputes from storage, not from the raw inputs.
     """
-    findings = quality.validation_report(inp.joined)
     write_parquet(inp.enriched, f"{out}/enriched")
     e = inp.spark.read.schema(schemas.ENRICHED).parquet(f"{out}/enriched")
+    # The enriched table keeps the 19 joined columns unchanged, so the checks
+    # run on it instead of recomputing the joins.
+    write_parquet(quality.validation_report(e.select(*JOINED_COLUMNS)).coalesce(1), f"{out}/validation_report")
+    findings = inp.spark.read.parquet(f"{out}/validation_report")
+    failed = [f"{r['check']}: {r['violations']}" for r in findings.filter("NOT passed").collect()]
+    if failed:
+        LOG.warning("validation findings: %s", "; ".join(failed))
     write_parquet(kpis.district_monthly(e), f"{out}/district_monthly")
     write_parquet(kpis.product_monthly(e), f"{out}/product_monthly")
     return findings

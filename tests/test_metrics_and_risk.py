@@ -93,3 +93,19 @@ def test_product_risk_score_is_unclipped_and_null_aware(spark):
     )
     got = [r[0] for r in df.select(risk.product_risk_score()).collect()]
     assert got == [40 + 120 + 28, 0, None, None]
+
+
+def test_latest_month_forms_agree(spark):
+    from stocksight.operators.enrich import latest_rows, latest_rows_by_join, previous_rows
+    from stocksight.plans.common import Inputs
+    from tests.compare import assert_same_rows, rows_of_spark
+    from tests.conftest import scale_dir
+
+    inp = Inputs(spark, scale_dir("odd"))
+    a = rows_of_spark(latest_rows(inp.enriched, inp.fact))
+    b = rows_of_spark(latest_rows_by_join(inp.enriched, inp.fact))
+    assert len(a) > 0
+    assert_same_rows(a, b)
+    prev = previous_rows(inp.enriched, inp.fact).select("month").distinct().collect()
+    latest = latest_rows(inp.enriched, inp.fact).select("month").first()["month"]
+    assert len(prev) == 1 and (latest.year * 12 + latest.month) - (prev[0]["month"].year * 12 + prev[0]["month"].month) == 1
