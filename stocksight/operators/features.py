@@ -72,10 +72,15 @@ def pair_series(fact: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR_SERIES, "month").agg(F.sum("consumption").cast("long").alias("y"))
 
 
+def district_feature_rows(series_rows: DataFrame) -> DataFrame:
+    """Feature rows of product-district series given their monthly values ``y``."""
+    feats = add_series_features(series_rows, PAIR_SERIES, PAIR_ORDER, "y")
+    return _complete(feats, FEATURES).select(*PAIR_SERIES, "month", "y", *FEATURES)
+
+
 def series_features_by_district(fact: DataFrame) -> DataFrame:
     """Feature rows of every product-district consumption series."""
-    feats = add_series_features(pair_series(fact), PAIR_SERIES, PAIR_ORDER, "y")
-    return _complete(feats, FEATURES).select(*PAIR_SERIES, "month", "y", *FEATURES)
+    return district_feature_rows(pair_series(fact))
 
 
 def holdout_split(
