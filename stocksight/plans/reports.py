@@ -37,6 +37,12 @@ def r_district_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.district_kpi(Inputs(spark, data_dir).enriched)
 
 
+def r_product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-month stockouts, days of stock, fill rate and consumption per product."""
+    inp = Inputs(spark, data_dir)
+    return reports.product_snapshot(inp.enriched, inp.fact)
+
+
 def r_product_risk_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten riskiest products this month by aggregate score."""
     inp = Inputs(spark, data_dir)
