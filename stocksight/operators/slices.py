@@ -33,42 +33,51 @@ def default_district_names(e: DataFrame, n: int = DEFAULT_DISTRICTS) -> DataFram
 
 
 def filter_options(e: DataFrame, n_default: int = DEFAULT_DISTRICTS) -> DataFrame:
-    """Slice options with their defaults: district names, categories, first and last month."""
-    defaults = default_district_names(e, n_default).select("name", F.lit(True).alias("_default"))
-    district_rows = (
-        e.filter(F.col("name").isNotNull())
-        .select("name")
-        .distinct()
-        .join(defaults, on="name", how="left")
-        .select(
-            F.lit("district").alias("option_type"),
-            F.col("name").alias("value"),
-            F.coalesce(F.col("_default"), F.lit(False)).alias("is_default"),
-        )
+    """Slice options with their defaults: district names, categories, first and last month.
+
+    One scan of E feeds a grouping-sets aggregation (per name, per category,
+    and overall); each kind of option is read from its grouping set, and the
+    aggregated rows are shuffled once and reused by every branch.
+    """
+    sets = e.groupingSets([["name"], ["category"], []], "name", "category").agg(
+        F.grouping_id().alias("_set"),
+        F.min("district_id").alias("first_id"),
+        F.min("month").alias("lo"),
+        F.max("month").alias("hi"),
     )
-    category_rows = (
-        e.filter(F.col("category").isNotNull())
-        .select("category")
-        .distinct()
-        .select(F.lit("category").alias("option_type"), F.col("category").alias("value"), F.lit(True).alias("is_default"))
+    # grouping_id: 1 = per name, 2 = per category, 3 = overall.
+    names = sets.filter((F.col("_set") == 1) & F.col("name").isNotNull()).select("name", "first_id")
+    defaults = (
+        names.orderBy(F.asc_nulls_last("first_id"), "name").limit(n_default).select("name", F.lit(True).alias("_default"))
     )
-    bounds = e.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    month_rows = bounds.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("first_month").alias("option_type"),
-                    F.date_format("lo", "yyyy-MM-dd").alias("value"),
-                    F.lit(True).alias("is_default"),
-                ),
-                F.struct(
-                    F.lit("last_month").alias("option_type"),
-                    F.date_format("hi", "yyyy-MM-dd").alias("value"),
-                    F.lit(True).alias("is_default"),
-                ),
+    district_rows = names.join(defaults, on="name", how="left").select(
+        F.lit("district").alias("option_type"),
+        F.col("name").alias("value"),
+        F.coalesce(F.col("_default"), F.lit(False)).alias("is_default"),
+    )
+    category_rows = sets.filter((F.col("_set") == 2) & F.col("category").isNotNull()).select(
+        F.lit("category").alias("option_type"), F.col("category").alias("value"), F.lit(True).alias("is_default")
+    )
+    month_rows = (
+        sets.filter(F.col("_set") == 3)
+        .select(
+            F.inline(
+                F.array(
+                    F.struct(
+                        F.lit("first_month").alias("option_type"),
+                        F.date_format("lo", "yyyy-MM-dd").alias("value"),
+                        F.lit(True).alias("is_default"),
+                    ),
+                    F.struct(
+                        F.lit("last_month").alias("option_type"),
+                        F.date_format("hi", "yyyy-MM-dd").alias("value"),
+                        F.lit(True).alias("is_default"),
+                    ),
+                )
             )
         )
-    ).filter(F.col("value").isNotNull())
+        .filter(F.col("value").isNotNull())
+    )
     return district_rows.unionByName(category_rows).unionByName(month_rows)
 
 
