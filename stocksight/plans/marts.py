@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksight import schemas
@@ -44,39 +44,23 @@ def run_clean(inp: Inputs, out: str) -> DataFrame:
 
     The validation findings (negative consumption, NULL cells, repeated keys)
     are written to ``out/validation_report`` and logged; they never stop the
-    job or remove rows. Negatives and NULL cells are observed while the
-    enriched table is written (no extra pass); repeated keys need one shuffle
-    of the key columns. The monthly marts are aggregated from the written
-    enriched table, so the join and derivation run once and a lost executor
-    recomputes from storage, not from the raw inputs.
+    job or remove rows. They and the monthly marts are computed from the
+    written enriched table: the join and derivation run once, the counts are
+    exact even when tasks are retried, and a lost executor recomputes from
+    storage rather than from the raw inputs.
     """
     spark = inp.spark
-    observed = Observation("enriched_checks")
-    checks = inp.enriched.observe(
-        observed,
-        F.count("*").alias("rows"),
-        F.count_if(F.col("consumption") < 0).alias("negative_consumption"),
-        F.coalesce(F.sum(quality.null_cells(JOINED_COLUMNS)), F.lit(0)).alias("missing_values"),
-    )
-    write_parquet(checks, f"{out}/enriched")
+    write_parquet(inp.enriched, f"{out}/enriched")
     e = spark.read.schema(schemas.ENRICHED).parquet(f"{out}/enriched")
-    counts = observed.get
-    distinct_keys = e.select(*schemas.FACT_KEY).distinct().count()
-    findings = spark.createDataFrame(
-        [
-            ("negative_consumption", int(counts["negative_consumption"])),
-            ("missing_values", int(counts["missing_values"])),
-            ("duplicate_keys", int(counts["rows"]) - distinct_keys),
-        ],
-        "check string, violations bigint",
-    ).withColumn("passed", F.col("violations") == 0)
-    write_parquet(findings.coalesce(1), f"{out}/validation_report")
-    failed = [f"{name}: {n}" for name, n, ok in findings.collect() if not ok]
+    # The enriched table keeps the 19 joined columns unchanged.
+    write_parquet(quality.validation_report(e.select(*JOINED_COLUMNS)).coalesce(1), f"{out}/validation_report")
+    findings = spark.read.parquet(f"{out}/validation_report")
+    failed = [f"{r['check']}: {r['violations']}" for r in findings.filter("NOT passed").collect()]
     if failed:
         LOG.warning("validation findings: %s", "; ".join(failed))
     write_parquet(kpis.district_monthly(e), f"{out}/district_monthly")
     write_parquet(kpis.product_monthly(e), f"{out}/product_monthly")
-    return spark.read.parquet(f"{out}/validation_report")
+    return findings
 
 
 def district_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
