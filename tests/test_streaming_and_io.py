@@ -183,3 +183,19 @@ def test_load_marts_supplies_empty_tables_for_missing_outputs(spark):
     assert inventory["enriched"][0] and inventory["enriched"][1] > 0
     loaded = pipeline.load_marts_from(spark, out)
     assert loaded["alerts"].schema == pipeline.schemas.ALERTS
+
+
+def test_daily_counts_resume_without_double_counting(spark):
+    out = tempfile.mkdtemp(prefix="daily-resume-")
+    paths = _split_reports(DATA, 5)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for p in paths[:2]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    rs.run_daily_submission_counts(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
+    for p in paths[2:]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    got = rs.run_daily_submission_counts(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(DATA), rs.STREAM_DAILY_SUBMISSION_COUNTS_SQL))
+    # A restart with nothing new changes nothing.
+    again = rs.run_daily_submission_counts(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
+    assert_same_rows(rows_of_spark(again), rows_of_duck(duck_for(DATA), rs.STREAM_DAILY_SUBMISSION_COUNTS_SQL))
