@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,20 @@ def run_clean(inp: Inputs, out: str) -> DataFrame:
     spark = inp.spark
     write_parquet(inp.enriched, f"{out}/enriched")
     e = spark.read.schema(schemas.ENRICHED).parquet(f"{out}/enriched")
-    # The enriched table keeps the 19 joined columns unchanged.
-    write_parquet(quality.validation_report(e.select(*JOINED_COLUMNS)).coalesce(1), f"{out}/validation_report")
+    # The enriched table keeps the 19 joined columns unchanged. The three
+    # outputs read only it, so they run as concurrent Spark jobs.
+    writes = [
+        (quality.validation_report(e.select(*JOINED_COLUMNS)).coalesce(1), f"{out}/validation_report"),
+        (kpis.district_monthly(e), f"{out}/district_monthly"),
+        (kpis.product_monthly(e), f"{out}/product_monthly"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write_parquet, df, path) for df, path in writes]:
+            done.result()
     findings = spark.read.parquet(f"{out}/validation_report")
     failed = [f"{r['check']}: {r['violations']}" for r in findings.filter("NOT passed").collect()]
     if failed:
         LOG.warning("validation findings: %s", "; ".join(failed))
-    write_parquet(kpis.district_monthly(e), f"{out}/district_monthly")
-    write_parquet(kpis.product_monthly(e), f"{out}/product_monthly")
     return findings
 
 

@@ -9,6 +9,7 @@ written tables rather than from the raw inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -68,11 +69,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def refresh(inp: Inputs, out: str, if_missing: bool = False) -> list[tuple[str, str]]:
+def refresh(inp: Inputs, out: str, if_missing: bool = False, concurrency: int = 4) -> list[tuple[str, str]]:
     """Build the seven outputs under ``out`` in dependency order.
 
-    With ``if_missing``, an output that exists complete is kept as it is; an
-    output without its commit marker is rebuilt. Any failure propagates.
+    The enriched table is written first; the outputs built from it are then
+    submitted as concurrent Spark jobs (the forecast follows product_monthly,
+    which it reads). With ``if_missing``, an output that exists complete is
+    kept as it is; an output without its commit marker is rebuilt. Any
+    failure fails the refresh.
     """
     spark = inp.spark
     paths = {name: f"{out}/{name}" for name in schemas.MARTS}
@@ -85,16 +89,26 @@ def refresh(inp: Inputs, out: str, if_missing: bool = False) -> list[tuple[str,
     def read(name: str) -> DataFrame:
         return spark.read.schema(schemas.MARTS[name]).parquet(paths[name])
 
+    def product_marts() -> None:
+        build("product_monthly", lambda: kpis.product_monthly(read("enriched")))
+        build(
+            "forecast_results",
+            lambda: forecast.product_backtest(read("product_monthly"), top_k=20)
+            .orderBy("mape_model", "product_id")
+            .coalesce(1),
+        )
+
     build("enriched", lambda: inp.enriched)
-    build("district_monthly", lambda: kpis.district_monthly(read("enriched")))
-    build("product_monthly", lambda: kpis.product_monthly(read("enriched")))
-    build("global_kpis", lambda: kpis.global_kpis(read("enriched")).coalesce(1))
-    build("category_kpis", lambda: kpis.category_kpis(read("enriched")))
-    build(
-        "forecast_results",
-        lambda: forecast.product_backtest(read("product_monthly"), top_k=20).orderBy("mape_model", "product_id").coalesce(1),
-    )
-    build("alerts", lambda: alert_ops.alerts(read("enriched")))
+    steps = [
+        lambda: build("district_monthly", lambda: kpis.district_monthly(read("enriched"))),
+        product_marts,
+        lambda: build("global_kpis", lambda: kpis.global_kpis(read("enriched")).coalesce(1)),
+        lambda: build("category_kpis", lambda: kpis.category_kpis(read("enriched"))),
+        lambda: build("alerts", lambda: alert_ops.alerts(read("enriched"))),
+    ]
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
     return list(paths.items())
 
 
