@@ -95,8 +95,11 @@ def compute_kpi_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def write_kpi_marts(e: DataFrame, fact: DataFrame, out: str) -> None:
-    write_parquet(kpis.global_kpis(e, fact).coalesce(1), f"{out}/global_kpis")
-    write_parquet(kpis.category_kpis(e, fact), f"{out}/category_kpis")
+    """Write the one-row global KPIs and the category breakdown as two concurrent jobs."""
+    writes = [(kpis.global_kpis(e, fact).coalesce(1), f"{out}/global_kpis"), (kpis.category_kpis(e, fact), f"{out}/category_kpis")]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write_parquet, df, path) for df, path in writes]:
+            done.result()
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

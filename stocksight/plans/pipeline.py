@@ -45,14 +45,19 @@ def ingest_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
     inp = Inputs(spark, data_dir)
     out = _out(spark, out_dir, "raw")
     frames = {"products": inp.products, "districts": inp.districts, "consumption_monthly": inp.fact}
-    for name, df in frames.items():
-        write_parquet(df, f"{out}/parquet/{name}")
+    _run_all([(write_parquet, df, f"{out}/parquet/{name}") for name, df in frames.items()])
     raw = {name: read_parquet(spark, f"{out}/parquet/{name}", name) for name in frames}
-    for name, df in raw.items():
-        write_csv(df, f"{out}/csv/{name}")
+    _run_all([(write_csv, df, f"{out}/csv/{name}") for name, df in raw.items()])
     return quality.ingest_profile(raw["products"], raw["districts"], raw["consumption_monthly"])
 
 
+def _run_all(calls: list[tuple]) -> None:
+    """Run independent writes as concurrent Spark jobs; the first failure propagates."""
+    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
+        for done in [pool.submit(fn, *args) for fn, *args in calls]:
+            done.result()
+
+
 def write_fact_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact partitioned by month, ordered by district; return the table read back."""
     out = _out(spark, out_dir, "fact-by-month")
