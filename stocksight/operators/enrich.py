@@ -106,7 +106,7 @@ def previous_rows(e: DataFrame, months_from: DataFrame | None = None) -> DataFra
 
 
 # DuckDB statement of E over views named like the inputs; the other
-# reference statements build on it.
+# DuckDB statements build on it.
 ENRICHED_SQL = """
 SELECT c.product_id, c.district_id, c.month, c.consumption, c.stock_beginning,
        c.orders_received, c.stock_end, c.stockout, c.rainfall_mm,

@@ -196,7 +196,7 @@ def _naive_sql(series: str, target: str) -> str:
 
 
 def product_feature_statements(pm_sql: str, e_prefix: str) -> dict[str, str]:
-    """Reference statements for the product feature jobs, given the product_monthly statement."""
+    """DuckDB statements for the product feature jobs, given the product_monthly statement."""
     head = f"{e_prefix}, {_product_features_sql(pm_sql)}\n"
     return {
         "forecast_features": head + f"SELECT product_id, month, total_consumption, {_FEATURE_LIST} FROM feats",
