@@ -199,3 +199,18 @@ def test_daily_counts_resume_without_double_counting(spark):
     # A restart with nothing new changes nothing.
     again = rs.run_daily_submission_counts(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
     assert_same_rows(rows_of_spark(again), rows_of_duck(duck_for(DATA), rs.STREAM_DAILY_SUBMISSION_COUNTS_SQL))
+
+
+def test_a_failing_step_fails_the_refresh(spark, monkeypatch):
+    def broken(_e):
+        raise RuntimeError("district aggregation failed")
+
+    monkeypatch.setattr(pipeline.kpis, "district_monthly", broken)
+    out = tempfile.mkdtemp(prefix="refresh-fail-")
+    try:
+        pipeline.refresh_marts(spark, scale_dir("sf0.001"), out)
+    except RuntimeError as err:
+        assert "district aggregation failed" in str(err)
+    else:
+        raise AssertionError("the refresh should have failed")
+    assert not os.path.exists(f"{out}/district_monthly/_SUCCESS")
