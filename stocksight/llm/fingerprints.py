@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stocksight.llm.hashing import stretch_hashes
 from stocksight.llm.ordering import BUCKET, bucketed
 from stocksight.llm.tables import read_documents
 
@@ -23,8 +24,6 @@ PHRASES = 4096  # hashed at once
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _RANDOM.integers(0, 2**63, (VALUES, 1), np.uint64)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
 def phrase_ends(text: str) -> list[int]:
@@ -41,16 +40,10 @@ def phrase_ends(text: str) -> list[int]:
 
 
 def phrase_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each phrase, from running sums of the whole text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+    """A 64-bit hash of each phrase."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.array(phrase_ends(text), np.int64)
-    starts = np.concatenate([[0], ends[:-1]])
-    powers = np.cumprod(np.full(len(codes), BASE))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers)])
-    # Dividing by the power at the phrase's start makes the hash independent of its place.
-    inverse = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(codes), BASE_INVERSE))])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    return (hashes ^ (hashes >> np.uint64(31))) * BASE
+    return stretch_hashes(codes, np.concatenate([[0], ends[:-1]]), ends)
 
 
 def fingerprint(text: str) -> str:
