@@ -6,8 +6,9 @@ are, so texts are compared within the groups of one anchor. Neighbouring starts
 with one anchor form a segment. Segments are sorted in suffix arrays, and equal
 passages show as long common prefixes of neighbours.
 
-An anchor with too many different segments for one array has them halved, each
-half keyed by the bytes that all its passages share, until every group is small.
+An anchor with too many different segments for one array has them halved by the
+distance to the anchor. Each half is keyed by the bytes that all passages at these
+distances share, until every group is small.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocksight.llm.hashing import stretch_hashes
+from stocksight.llm.hashing import mixed, stretch_hashes
 from stocksight.llm.suffixes import common_prefixes, suffix_array
 from stocksight.llm.tables import read_documents, stored
 
@@ -31,8 +32,8 @@ GROUP_SEGMENTS = 300
 BLOCK_BYTES = 100_000
 
 
-def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first start and number of starts of every segment of a text's bytes."""
+def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first start, number of starts and distance to the anchor of a text's segments."""
     n = len(data) - ANCHOR + 1
     starts = np.arange(n)
     hashes = stretch_hashes(data, starts, starts + ANCHOR)
@@ -46,7 +47,8 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
         least = np.minimum(least[: span - width], least[width - span :])
     anchors = (least & PLACE_BITS).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    return hashes[anchors[first]], first, np.diff(np.append(first, len(anchors)))
+    places = anchors[first]
+    return hashes[places], first, np.diff(np.append(first, len(anchors))), places - first
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -54,8 +56,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
+SEGMENT = "anchor long, content long, row long, start long, width long, back long"
+
+
 def _all_segments(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, content (hash of all bytes of the segment), row, start, width."""
+    """anchor, content (hash of all bytes of the segment), row, start, width, back (distance to the anchor)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +68,7 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 for base in range(0, len(data) - length + 1, STRETCH):
                     part = data[base : base + STRETCH + length - 1]
-                    anchors, starts, widths = segments(part, length)
+                    anchors, starts, widths, backs = segments(part, length)
                     content = stretch_hashes(part, starts, starts + widths + length - 1)
                     yield pa.RecordBatch.from_pydict(
                         {
@@ -72,6 +77,7 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
                             "row": np.full(len(starts), row, np.int64),
                             "start": starts + base,
                             "width": widths,
+                            "back": backs,
                         }
                     )
 
@@ -86,13 +92,13 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    return docs.select("row", "text").mapInArrow(gathered, "anchor long, content long, row long, start long, width long")
+    return docs.select("row", "text").mapInArrow(gathered, SEGMENT)
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted segments (anchor, content, row, start, width)."""
     by_row = wanted.groupBy(F.col("row").alias("at_row")).agg(
-        F.collect_list(F.struct("anchor", "content", "start", "width")).alias("parts")
+        F.collect_list(F.struct("anchor", "content", "start", "width", "back")).alias("parts")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +111,7 @@ def _texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                         "content": p["content"],
                         "at": 0,
                         "width": p["width"],
+                        "back": p["back"],
                         "data": data[p["start"] : p["start"] + p["width"] + length - 1],
                     }
                     for p in parts
@@ -115,27 +122,38 @@ def _texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return once.select("text", "parts").mapInArrow(cut, PART).dropDuplicates(["content", "at", "width"])
 
 
-PART = "key long, content long, at long, width long, data binary"
+PART = "key long, content long, at long, width long, back long, data binary"
 PART_SCHEMA = pa.schema(
-    [("key", pa.int64()), ("content", pa.int64()), ("at", pa.int64()), ("width", pa.int64()), ("data", pa.binary())]
+    [(name, pa.int64()) for name in ("key", "content", "at", "width", "back")] + [("data", pa.binary())]
 )
 FOUND = "content long, at long, width long"
 
 
-def _halved(parts: DataFrame, length: int) -> DataFrame:
-    """Each part as two, keyed by the bytes that all passages of the half share."""
+def _halved(parts: DataFrame, length: int, span: int) -> DataFrame:
+    """Parts cut so that the distances to the anchor of each lie in one range of ``span``.
+
+    The new key hashes the range and the bytes that passages at all its distances share.
+    """
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for p in batch.to_pylist():
-                middle = (p["width"] + 1) // 2
-                for a, b in ((0, middle), (middle, p["width"])):
-                    if a < b:
-                        data = p["data"][a : b + length - 1]
-                        shared = stretch_hashes(np.frombuffer(data, np.uint8), np.array([b - a - 1]), np.array([length]))
-                        key = int(shared.view(np.int64)[0]) ^ (b - a)
-                        rows.append({**p, "key": key, "at": p["at"] + a, "width": b - a, "data": data})
+                codes, back, width = np.frombuffer(p["data"], np.uint8), p["back"], p["width"]
+                for k in range((back - width + 1) // span, back // span + 1):
+                    near, far = back - k * span, back - (k + 1) * span + 1  # starts at the range's two ends
+                    a, b = max(0, far), min(width, near + 1)
+                    shared = stretch_hashes(codes, np.array([near]), np.array([far + length]))
+                    rows.append(
+                        {
+                            "key": int(mixed(shared + np.uint64(k * 2 * length + span)).view(np.int64)[0]),
+                            "content": p["content"],
+                            "at": p["at"] + a,
+                            "width": b - a,
+                            "back": back - a,
+                            "data": p["data"][a : b + length - 1],
+                        }
+                    )
             yield pa.RecordBatch.from_pylist(rows, schema=PART_SCHEMA)
 
     return parts.mapInArrow(halve, PART)
@@ -144,6 +162,7 @@ def _halved(parts: DataFrame, length: int) -> DataFrame:
 def _small_groups(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame | None]:
     """Parts whose groups fit in a suffix array, and what halving already showed to repeat."""
     small, repeated = None, None
+    span = 1 << (length - 1).bit_length()
     while True:
         large = stored(
             parts.groupBy("key").count().where(F.col("count") > GROUP_SEGMENTS).select("key"), "large-groups"
@@ -152,7 +171,8 @@ def _small_groups(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame |
         small = rest if small is None else small.union(rest)
         if large.isEmpty():
             return small, repeated
-        halves = stored(_halved(parts.join(large, "key", "left_semi"), length), "halved-segments")
+        span //= 2
+        halves = stored(_halved(parts.join(large, "key", "left_semi"), length, span), "halved-segments")
         # Equal halves repeat each other; one of them stays to be compared with the rest.
         same = ["key", "width", F.xxhash64("data").alias("bytes")]
         equal = stored(
@@ -162,7 +182,7 @@ def _small_groups(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame |
         found = marked.where(F.col("n") > 1).select("content", "at", "width")
         repeated = found if repeated is None else repeated.union(found)
         parts = stored(
-            marked.where(F.struct("content", "at") == F.col("one")).select("key", "content", "at", "width", "data"),
+            marked.where(F.struct("content", "at") == F.col("one")).select("key", "content", "at", "width", "back", "data"),
             "segments",
         )
 
@@ -195,8 +215,8 @@ def _sorted_blocks(parts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for p in batch.to_pylist():
                 if group and group[0]["key"] != p["key"]:
-                    # A lone segment has nothing to repeat.
-                    if len(group) > 1 or group[0]["width"] > ANCHOR:
+                    # Passages of one segment differ in their distance to the anchor: alone, it repeats nothing.
+                    if len(group) > 1:
                         block += group
                         size += sum(len(g["data"]) for g in group)
                     group = []
@@ -204,7 +224,7 @@ def _sorted_blocks(parts: DataFrame, length: int) -> DataFrame:
                         yield found(block)
                         block, size = [], 0
                 group.append(p)
-        yield found(block + group)
+        yield found(block + group if len(group) > 1 else block)
 
     def found(block: list[dict]) -> pa.RecordBatch:
         rows = list(repeated_starts(block, length)) if block else []
@@ -221,13 +241,13 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
     shared = stored(every.join(anchors, "anchor"), "shared-segments")
     kinds = stored(
         shared.groupBy("anchor", "content", "width").agg(
-            F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one")
+            F.count("*").alias("n"), F.min(F.struct("row", "start", "back")).alias("one")
         ),
         "segment-kinds",
     )
     # Equal segments take one place among the suffixes; groups of one kind need no sorting.
-    mixed = stored(kinds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "mixed-anchors")
-    wanted = kinds.join(mixed, "anchor").select("anchor", "content", "one.row", "one.start", "width")
+    several = stored(kinds.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "mixed-anchors")
+    wanted = kinds.join(several, "anchor").select("anchor", "content", "one.row", "one.start", "width", "one.back")
     parts, halved = _small_groups(stored(_texts(docs, wanted, length), "segment-texts"), length)
     found = _sorted_blocks(parts, length)
     for more in (halved, kinds.where(F.col("n") > 1).select("content", F.lit(0).cast("long").alias("at"), "width")):
