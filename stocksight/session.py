@@ -48,32 +48,30 @@ def build_session(
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_root(spark):
+    if checkpoint_dir and not _configured_root(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when unset.
+def _configured_root(spark: SparkSession) -> str | None:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or spark.sparkContext.getCheckpointDir()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
 
-    The configured ``spark.checkpoint.dir`` wins; otherwise the folder set on
-    the context with ``setCheckpointDir``.
+    The configured ``spark.checkpoint.dir`` wins, then the folder set on the
+    context. A session with neither gets one inside its warehouse, which all
+    executors share too.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    try:
-        return spark.sparkContext.getCheckpointDir() or None
-    except Exception:
-        return None
+    root = _configured_root(spark)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "No output folder given and spark.checkpoint.dir is not set; "
-            "pass an output folder or set a shared checkpoint directory."
-        )
-    return f"{root.rstrip('/')}/stocksight-output/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/stocksight-output/{name}-{uuid.uuid4().hex[:12]}"
