@@ -6,9 +6,9 @@ one place for each coordinate. Documents that agree in a band of coordinates
 are candidates, and candidates are linked if their full sets are alike enough.
 
 Copies with equal sets are one class from the start. In a band's bucket, every
-class is compared with a few centres instead of with every other class; a
-bucket that this leaves in several components is compared with more centres,
-until no pair is left that could join two of them.
+class is compared with one centre instead of with every other class. Only a
+bucket that this leaves in several components is searched in full, in blocks of
+bounded size that report no more links than join their components.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from stocksight.llm.tables import read_documents, stored
 # A pair with a similarity of 0.8 misses all bands once in 14,000 times, one of 0.85 once in a million.
 BANDS, ROWS = 24, 5
 SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
+BLOCK = 256
 CHUNK = 2048  # shingles whose coordinates are computed at once
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -123,45 +124,84 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components of the nodes that share buckets (bucket, node); None if no two nodes are linked."""
-    links = labels = None
-    centres = 1
-    while not members.isEmpty():
-        part = F.pmod(F.xxhash64("node", F.lit(centres)), F.lit(centres))
-        chosen = stored(members.groupBy("bucket", part.alias("part")).agg(F.min("node").alias("centre")), "centres")
-        apart = F.col("node") != F.col("centre")
-        if labels is not None:
-            apart = apart & (F.col("component") != F.col("centre_component"))
-            chosen = chosen.join(
-                labels.select(F.col("node").alias("centre"), F.col("component").alias("centre_component")), "centre", "left"
-            ).withColumn("centre_component", F.coalesce("centre_component", "centre"))
-        pairs = (
-            members.join(chosen, "bucket")
-            .where(apart)
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-            .distinct()
-        )
-        found = stored(_confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-
-        # Centres have met everyone in their bucket. What remains matters where it lies in several components.
-        rest = members.select("bucket", "node").join(
-            chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti"
-        )
-        rest = rest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = stored(rest, "bucket-members")
-        split = stored(
-            rest.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where(F.col("low") != F.col("high"))
-            .select("bucket"),
-            "open-buckets",
-        )
-        members = stored(rest.join(split, "bucket"), "bucket-members")
-        centres *= 4
-    return labels
+def joining_pairs(sets: list[np.ndarray], labels: list[int], percent: int) -> Iterator[tuple[int, int]]:
+    """Places of alike sets that connect different labels, just enough to join them."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts[column] > 1  # what only one set has adds to no intersection
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for k in range(0, int(column.max(initial=-1)) + 1, CHUNK):
+        part = (column >= k) & (column < k + CHUNK)
+        has = np.zeros((len(sets), CHUNK), np.float32)
+        has[owner[part], column[part] - k] = 1
+        shared += has @ has.T
+    alike = np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1)
+    root = {label: label for label in labels}
+
+    def find(label: int) -> int:
+        while root[label] != label:
+            root[label] = label = root[root[label]]
+        return label
+
+    for i, j in np.argwhere(alike).tolist():
+        left, right = find(labels[i]), find(labels[j])
+        if left != right:
+            root[left] = right
+            yield i, j
+
+
+def _compare_blocks(open_members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components of the same bucket, from (bucket, node, component).
+
+    A bucket is dealt into blocks of about BLOCK nodes, and every two blocks
+    meet in one group, so no group grows with its bucket.
+    """
+    sizes = stored(open_members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = open_members.join(sizes, "bucket").withColumn("own", own)
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    key = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")
+    groups = met.select(key, "node", "component").join(sets, "node").repartition("key").sortWithinPartitions("key")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: list[tuple[int, int, np.ndarray]] = []
+        last = None
+        for batch in batches:
+            columns = (batch["key"].to_pylist(), batch["node"].to_pylist(), batch["component"].to_pylist())
+            for key, node, label, found in zip(*columns, batch["shingles"]):
+                if key != last and group:
+                    yield linked(group)
+                    group = []
+                last = key
+                group.append((node, label, found.values.to_numpy()))
+        if group:
+            yield linked(group)
+
+    def linked(group: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        nodes, labels, found = zip(*group)
+        pairs = list(joining_pairs(list(found), list(labels), percent)) if len(set(labels)) > 1 else []
+        ends = [sorted((nodes[i], nodes[j])) for i, j in pairs]
+        return pa.RecordBatch.from_pydict({c: pa.array([e[k] for e in ends], pa.int64()) for k, c in enumerate("ab")})
+
+    return groups.select("key", "node", "component", "shingles").mapInArrow(compare, "a long, b long")
+
+
+def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of the nodes that share buckets (bucket, node): node, component."""
+    centres = stored(members.groupBy("bucket").agg(F.min("node").alias("a")), "centres")
+    pairs = members.join(centres, "bucket").where(F.col("a") != F.col("node")).select("a", F.col("node").alias("b"))
+    links = stored(_confirmed(pairs.distinct(), sets, percent), "links")
+    labels = components(links)
+
+    # Links that the centres missed matter only where a bucket still lies in several components.
+    named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = stored(named.select("bucket", "node", "component"), "bucket-members")
+    spread = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = stored(spread.where(F.col("low") != F.col("high")).select("bucket"), "open-buckets")
+    missed = _compare_blocks(stored(named.join(several, "bucket"), "bucket-members"), sets, percent)
+    return components(links.union(stored(missed, "links")))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -184,10 +224,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     labels = _link(members, sets, percent)
 
     grouped = described.join(classes, "set_key", "left")
-    if labels is None:
-        grouped = grouped.withColumn("component", F.col("node"))
-    else:
-        grouped = grouped.join(labels, "node", "left")
+    grouped = grouped.join(labels, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
