@@ -21,9 +21,8 @@ from stocksight.llm.tables import read_documents
 VALUES = 64
 HEX_DIGITS = 4  # kept of each minimum
 PHRASES = 4096  # hashed at once
-_RANDOM = np.random.default_rng(20)
-FACTORS = _RANDOM.integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _RANDOM.integers(0, 2**63, (VALUES, 1), np.uint64)
+# Multiplying by an odd number permutes the 64-bit hashes.
+FACTORS = np.random.default_rng(20).integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def phrase_ends(text: str) -> list[int]:
@@ -53,8 +52,7 @@ def fingerprint(text: str) -> str:
     hashes = np.unique(phrase_hashes(text))
     minima = np.full(VALUES, np.iinfo(np.uint64).max)
     for k in range(0, len(hashes), PHRASES):
-        mixed = hashes[k : k + PHRASES] * FACTORS + OFFSETS
-        minima = np.minimum(minima, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
+        minima = np.minimum(minima, (hashes[k : k + PHRASES] * FACTORS).min(axis=1))
     return (minima & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
 
 
