@@ -151,7 +151,10 @@ class BytePairCodec:
         return pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
 
-codec = lru_cache(maxsize=2)(BytePairCodec)
+@lru_cache(maxsize=2)
+def codec(tokens: tuple[bytes, ...]) -> BytePairCodec:
+    """The codec of a vocabulary, kept while the worker lives."""
+    return BytePairCodec(tokens)
 
 
 def bpe_encode(text: Column, rank_file: str) -> Column:
