@@ -104,24 +104,11 @@ def holdout_split(
     )
 
 
-def eligible_series(feats: DataFrame, series: list[str], min_rows: int = MIN_FEATURE_ROWS) -> DataFrame:
-    """Feature rows of series with at least ``min_rows`` rows."""
-    n = F.count("*").over(Window.partitionBy(*series))
-    return feats.withColumn("_n", n).filter(F.col("_n") >= min_rows).drop("_n")
-
-
 def restrict_to_top(pm: DataFrame, top: DataFrame) -> DataFrame:
     """Rows of the products listed in ``top`` (a k-row table, so broadcasting it is bounded)."""
     return pm.join(F.broadcast(top.select("product_id")), on="product_id", how="left_semi")
 
 
-def mape(rows: DataFrame, series: list[str], actual: str, predicted: str) -> DataFrame:
-    """Per series: mean absolute percentage error of ``predicted`` against ``actual``, as a fraction."""
-    return rows.groupBy(*series).agg(
-        F.avg(ape(F.col(actual).cast("double"), F.col(predicted).cast("double"))).alias("mape")
-    )
-
-
 def ape(actual: Column, predicted: Column) -> Column:
     """Absolute percentage error with a floored denominator, as a fraction."""
     return F.abs(actual - predicted) / F.greatest(F.abs(actual), F.lit(APE_FLOOR))

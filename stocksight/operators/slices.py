@@ -83,7 +83,10 @@ def filter_options(e: DataFrame, n_default: int = DEFAULT_DISTRICTS) -> DataFram
 
 @dataclass(frozen=True)
 class SliceSpec:
-    """A report slice. ``None`` means the default for that dimension; an empty list selects nothing."""
+    """A report slice. ``None`` means the default for that dimension; an empty list selects nothing.
+
+    ``start`` without ``end`` is that one month; ``end`` without ``start`` is everything up to it.
+    """
 
     districts: tuple[str, ...] | None = None
     categories: tuple[str, ...] | None = None
@@ -102,8 +105,10 @@ def slice_facts(e: DataFrame, spec: SliceSpec = SliceSpec()) -> DataFrame:
     if spec.categories is not None:
         rows = rows.filter(F.col("category").isin(*spec.categories) if spec.categories else F.lit(False))
     if spec.start is not None:
-        end = spec.end if spec.end is not None else spec.start
-        rows = rows.filter(F.col("month").between(F.lit(spec.start).cast("date"), F.lit(end).cast("date")))
+        rows = rows.filter(F.col("month") >= F.lit(spec.start).cast("date"))
+    end = spec.end if spec.end is not None else spec.start
+    if end is not None:
+        rows = rows.filter(F.col("month") <= F.lit(end).cast("date"))
     return rows
 
 

@@ -164,9 +164,10 @@ def mart_inventory(spark: SparkSession, marts_dir: str) -> DataFrame:
 
 
 def load_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the outputs from the inputs, then load them for reporting and list what was found."""
+    """Load the outputs in ``out_dir`` for reporting and list what was found; without a folder, build them first."""
     out = _out(spark, out_dir, "marts")
-    refresh(Inputs(spark, data_dir), out, if_missing=True)
+    if out_dir is None:
+        refresh(Inputs(spark, data_dir), out)
     return mart_inventory(spark, out)
 
 

@@ -22,8 +22,9 @@ def _convert(c: Column, source_type: T.DataType, target: T.DataType) -> Column:
     if isinstance(source_type, T.BooleanType) and isinstance(target, (T.IntegerType, T.LongType)):
         return c.cast(target)
     if isinstance(source_type, T.StringType) and isinstance(target, (T.IntegerType, T.LongType)):
-        # CSV text such as "12.0" or " 12" still converts to an integer.
-        return F.coalesce(c.try_cast(target), F.trim(c).try_cast("double").try_cast(target))
+        # Text such as "12.0" or " 12" still converts to an integer; "12.7" does not.
+        number = F.trim(c).try_cast("decimal(38,9)")
+        return F.when(number == F.floor(number), number.try_cast(target))
     return c.try_cast(target)
 
 
@@ -44,8 +45,12 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
-    """Read a Parquet table; conform it when ``table`` names a declared input."""
-    df = spark.read.parquet(path)
+    """Read a Parquet file or folder; conform it when ``table`` names a declared input.
+
+    The columns are those of all files: one older file without a column leaves
+    the others' values as they are.
+    """
+    df = spark.read.option("mergeSchema", True).parquet(path)
     return conform(df, table) if table else df
 
 
@@ -54,6 +59,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -68,12 +75,3 @@ def table_path(data_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the four inputs from a folder of ``<table>.parquet`` files."""
     return read_parquet(spark, table_path(data_dir, table), table)
-
-
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The fact table and its two dimensions: ``(fact, products, districts)``."""
-    return (
-        read_input(spark, data_dir, "consumption_monthly"),
-        read_input(spark, data_dir, "products"),
-        read_input(spark, data_dir, "districts"),
-    )
