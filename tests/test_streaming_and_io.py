@@ -92,7 +92,7 @@ def test_latest_reports_stream_counts_each_submission_once(spark):
     rs.run_latest_reports(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
     for p in paths[2:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    rs.run_latest_reports(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck")
+    rs.run_latest_reports(spark, rs.report_source(spark, source_dir=landing, files_per_trigger=1), f"{out}/t", f"{out}/ck")
     want = rows_of_duck(duck_for(DATA), rs.STREAM_LATEST_REPORTS_SQL)
     assert_same_rows(rows_of_spark(rs.read_latest_reports(spark, f"{out}/t")), want)
 
@@ -109,7 +109,7 @@ def test_watermark_discards_reports_for_closed_months(spark):
     paths = _split_reports(DATA, 12)
     landing = _landing(paths)
     out = tempfile.mkdtemp(prefix="wm-")
-    totals = rs.run_monthly_totals(spark, rs.report_source(spark, source_dir=landing), f"{out}/t", f"{out}/ck", "60 days")
+    totals = rs.run_monthly_totals(spark, rs.report_source(spark, source_dir=landing, files_per_trigger=1), f"{out}/t", f"{out}/ck", "60 days")
     got = {r["month"]: r["n_reports"] for r in totals.collect()}
     all_counts = dict(
         duck_for(DATA).execute("SELECT month, count(*) FROM stock_reports GROUP BY month").fetchall()
