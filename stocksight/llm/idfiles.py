@@ -27,7 +27,10 @@ BLOCKS = "first_doc long, block long, bits int, n_ids long, doc_ids array<long>,
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Write each id in ``bits`` bits, the highest first."""
-    spread = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return octets[:, 4 - bits // 8 :].tobytes()
+    spread = np.unpackbits(octets, axis=1)
     return np.packbits(spread[:, 32 - bits :]).tobytes()
 
 
@@ -35,6 +38,10 @@ def unpack(packed: bytes, bits: int, count: int, start: int = 0) -> np.ndarray:
     """``count`` ids from the ``start``-th on, reading only the bytes that hold them."""
     first, last = start * bits, (start + count) * bits
     part = np.frombuffer(packed, np.uint8)[first // 8 : -(-last // 8)]
+    if bits % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, 4 - bits // 8 :] = part.reshape(count, -1) if count else 0
+        return octets.view(">u4").ravel().astype(ID)
     spread = np.zeros((count, 32), np.uint8)
     spread[:, 32 - bits :] = np.unpackbits(part)[first % 8 : first % 8 + count * bits].reshape(count, bits)
     return np.packbits(spread, axis=1).view(">u4").ravel().astype(ID)
