@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stocksight.llm.ordering import running_total
 from stocksight.llm.tables import read_documents
-from stocksight.llm.tokens import ID, token_ids, tokenizer_file
+from stocksight.llm.tokens import ID, id_batches, tokenizer_file
 from stocksight.session import output_dir
 
 BLOCK_IDS = 65_536
@@ -55,11 +55,12 @@ def write_token_ids(docs: DataFrame, path: str, vocabulary_file: str, vocabulary
     """
     bits = max(1, (vocabulary_size - 1).bit_length())
     tail = b"" if end_id is None else ID.type(end_id).tobytes()
+    encode = id_batches(vocabulary_file)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, parts, size, block = [], [], 0, 0
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+        for batch, encoded in encode(batches):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 if parts and size + len(ids.as_buffer()) > BLOCK_IDS * ID.itemsize:
                     yield packed(doc_ids, parts, block)
                     doc_ids, parts, size, block = [], [], 0, block + 1
@@ -83,8 +84,7 @@ def write_token_ids(docs: DataFrame, path: str, vocabulary_file: str, vocabulary
         return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.select("doc_id", token_ids(F.col("text"), vocabulary_file).alias("ids"))
-    encoded.mapInArrow(blocks, BLOCKS).write.parquet(path)
+    ordered.mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 
 BLOCK_SCHEMA = pa.schema(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stocksight.llm.idfiles import pack, unpack
 from stocksight.llm.ordering import running_total
 from stocksight.llm.tables import read_documents, stored
-from stocksight.llm.tokens import ID, token_ids, tokenizer_file
+from stocksight.llm.tokens import ID, id_batches, tokenizer_file
 
 BITS = 16
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, source string"
@@ -28,11 +28,12 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 def _packed_ids(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame:
     """doc_id, source, n_tokens and the packed ids of each document, with its end id."""
+    encode = id_batches(vocabulary_file)
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = ID.type(end_id).tobytes()
-        for batch in batches:
-            ids = [np.frombuffer(x.as_py() + end, ID) for x in batch["ids"]]
+        for batch, encoded in encode(batches):
+            ids = [np.frombuffer(x.as_py() + end, ID) for x in encoded]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"],
@@ -42,8 +43,9 @@ def _packed_ids(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame
                 }
             )
 
-    encoded = docs.select("doc_id", "source", token_ids(F.col("text"), vocabulary_file).alias("ids"))
-    return encoded.mapInArrow(shrink, "doc_id long, source string, n_tokens long, packed binary")
+    return docs.select("doc_id", "source", "text").mapInArrow(
+        shrink, "doc_id long, source string, n_tokens long, packed binary"
+    )
 
 
 def schedule(sizes: DataFrame, round_tokens: int, mixture: dict[str, float] | None = None) -> DataFrame:

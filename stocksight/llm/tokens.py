@@ -18,8 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 ID = np.dtype("<u4")
 MEMO_WORDS = 500_000
@@ -142,15 +140,21 @@ def library_encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(encode_texts, encode_words)
 
 
-def token_ids(text: Column, vocabulary_file: str) -> Column:
-    """Ids of a text by the ``tokenizers`` library, without special tokens.
+def id_batches(vocabulary_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]:
+    """A function that pairs each batch of a task with the ids of its ``text``, without special tokens.
 
     The vocabulary is read once, where the job is planned, and travels with it.
+    The memo lasts for one task, so that idle workers hold no memory.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return library_encoder(vocabulary)(texts)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        encoder = library_encoder(vocabulary)
+        try:
+            for batch in batches:
+                yield batch, encoder(batch["text"])
+        finally:
+            encoder.memo.clear()
+            pa.default_memory_pool().release_unused()
 
-    return encode(text)
+    return encode
