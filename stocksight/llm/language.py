@@ -100,10 +100,21 @@ def train(texts: list[str], languages: list[str], steps: int = 300, rate: float
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` texts of each language, chosen by a hash of doc_id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """Up to ``per_language`` texts of each language: those whose doc_id has the smallest hashes.
+
+    Only hashes in a range that holds about twice as many documents are ranked,
+    so the rows to rank do not grow with the corpus. The table of counts has one
+    row for each language, as the model does.
+    """
     named = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = named.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    share = F.lit(2.0 * per_language) / F.col("documents")
+    near = (
+        named.select("doc_id", "lang")
+        .join(F.broadcast(named.groupBy("lang").agg(F.count("*").alias("documents"))), "lang")
+        .where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share)
+    )
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     return named.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "lang")
 
 

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stocksight.llm import bpe, credentials, fingerprints, idfiles, language, neardup, packing, personal, quality, repeats
 from stocksight.llm import suffixes, tokens
@@ -232,3 +233,15 @@ def test_fingerprints_rank_edits_before_strangers():
     same = lambda a, b: np.mean([a[i : i + 4] == b[i : i + 4] for i in range(0, len(a), 4)])
     assert same(prints[0], prints[1]) > same(prints[0], prints[2]) + 0.2
     assert fingerprints.phrase_ends("aababc") == [1, 3, 6]
+
+
+def test_training_sample_takes_the_smallest_hashes_of_each_language(spark):
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("text "), "id").alias("text"),
+        F.when(F.col("id") % 50 == 0, "de").otherwise("en").alias("lang"),
+    )
+    hashed = docs.withColumn("hash", F.xxhash64("doc_id")).collect()
+    english = sorted((r for r in hashed if r["lang"] == "en"), key=lambda r: r["hash"])[:200]
+    expected = {r["text"] for r in english} | {r["text"] for r in hashed if r["lang"] == "de"}
+    assert {r["text"] for r in language.training_sample(docs, 200).collect()} == expected
