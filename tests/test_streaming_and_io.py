@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from stocksight.plans import marts, pipeline
 from stocksight.streaming import reports_stream as rs
@@ -48,11 +51,11 @@ def test_upsert_stream_resumes_and_matches_batch_merge(spark):
     table = f"{out}/winners"
     for p in paths[:3]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    q = rs.start_upsert_stream(spark, rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
+    q = rs.start_upsert_stream(rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
     q.awaitTermination()
     for p in paths[3:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    q = rs.start_upsert_stream(spark, rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
+    q = rs.start_upsert_stream(rs.report_source(spark, source_dir=landing), table, f"{out}/ck")
     q.awaitTermination()
     want = rows_of_duck(duck_for(DATA), rs.UPSERT_STOCK_REPORTS_SQL)
 
@@ -61,7 +64,7 @@ def test_upsert_stream_resumes_and_matches_batch_merge(spark):
 
     assert_same_rows(rows_of_spark(merged()), want)
     # Applying the same reports again, in one batch, changes nothing.
-    rs.merge_report_batch(spark, table, inputs.reports)
+    rs.merge_report_batch(table, inputs.reports)
     assert_same_rows(rows_of_spark(merged()), want)
 
 
@@ -72,12 +75,43 @@ def test_merge_is_order_independent(spark):
     reports = inputs.reports
     late = reports.filter("report_id % 2 = 0")
     early = reports.filter("report_id % 2 = 1")
-    rs.merge_report_batch(spark, table, late)
-    rs.merge_report_batch(spark, table, early)
+    rs.merge_report_batch(table, late)
+    rs.merge_report_batch(table, early)
     want = rows_of_duck(duck_for(scale_dir("odd")), rs.UPSERT_STOCK_REPORTS_SQL)
     assert_same_rows(rows_of_spark(rs.merged_fact(inputs.fact, rs.read_winners(spark, table))), want)
 
 
+def test_batches_stopped_midway_lose_and_double_nothing(spark):
+    paths = _split_reports(DATA, 3)
+    runs = {
+        "latest": (rs.latest_reports_state, lambda t: rs.read_latest_reports(spark, t), rs.STREAM_LATEST_REPORTS_SQL),
+        "daily": (
+            rs.submission_key_state,
+            lambda t: rs.daily_counts(rs.greatest_rows(rs.read_log(spark, t, rs.SUBMISSION_KEY_SCHEMA), rs.DAY_KEY, ["n"])),
+            rs.STREAM_DAILY_SUBMISSION_COUNTS_SQL,
+        ),
+    }
+    for name, (state, read, sql) in runs.items():
+        out = tempfile.mkdtemp(prefix=f"stopped-{name}-")
+        batches = []
+
+        def stop_in_second_batch(_spark, _table):
+            batches.append(1)
+            if len(batches) == 2:
+                raise RuntimeError("stopped after writing, before the batch is committed")
+
+        landing = _landing(paths)
+        source = rs.report_source(spark, source_dir=landing, files_per_trigger=1)
+        with pytest.raises(StreamingQueryException):
+            rs.run_stream(state(source), f"{out}/t", f"{out}/ck", "update", stop_in_second_batch).awaitTermination()
+        # Only a part of the stopped batch's files may have arrived.
+        files = sorted(Path(f"{out}/t").glob("part-*"), key=os.path.getmtime)
+        files[-1].unlink()
+        source = rs.report_source(spark, source_dir=landing, files_per_trigger=1)
+        rs.run_stream(state(source), f"{out}/t", f"{out}/ck", "update").awaitTermination()
+        assert_same_rows(rows_of_spark(read(f"{out}/t")), rows_of_duck(duck_for(DATA), sql))
+
+
 def test_upsert_job_writes_merged_fact(spark):
     got = rs.upsert_stock_reports(spark, scale_dir("odd"), tempfile.mkdtemp(prefix="upsert-job-"))
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(scale_dir("odd")), rs.UPSERT_STOCK_REPORTS_SQL))
