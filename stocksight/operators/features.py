@@ -104,6 +104,33 @@ def holdout_split(
     )
 
 
+def with_next_month(series_rows: DataFrame, series: list[str], order: list[str], value: str) -> DataFrame:
+    """Complete feature rows of every series, split 'train', and one row for the month after its last, split 'test'.
+
+    The further row has the features that a row of that month would have; its
+    ``value`` is 0. Series with fewer than ``MIN_FEATURE_ROWS`` feature rows are
+    left out. Adds ``seq``, the row's position in its series.
+    """
+    w = Window.partitionBy(*series).orderBy(*order)
+    whole = Window.partitionBy(*series)
+    ends = series_rows.withColumn("_last", F.lead(F.lit(True)).over(w).isNull())
+    both = ends.withColumn("_next", F.explode(F.when(F.col("_last"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    rows = both.withColumn("month", F.when(F.col("_next"), F.add_months("month", 1)).otherwise(F.col("month")))
+    feats = add_series_features(rows, series, ["_next", *order], value)
+    complete = F.lit(True)
+    for c in [*series_rows.columns, *FEATURES]:
+        complete = complete & F.col(c).isNotNull()
+    return (
+        feats.withColumn("_complete", complete & ~F.col("_next"))
+        .withColumn("_n", F.count_if("_complete").over(whole))
+        .filter((F.col("_n") >= MIN_FEATURE_ROWS) & (F.col("_complete") | F.col("_next")))
+        .withColumn("seq", F.row_number().over(Window.partitionBy(*series).orderBy("_next", *order)))
+        .withColumn("split", F.when(F.col("_next"), "test").otherwise("train"))
+        .withColumn(value, F.when(F.col("_next"), F.lit(0)).otherwise(F.col(value)).cast("long"))
+        .drop("_last", "_next", "_complete", "_n")
+    )
+
+
 def restrict_to_top(pm: DataFrame, top: DataFrame) -> DataFrame:
     """Rows of the products listed in ``top`` (a k-row table, so broadcasting it is bounded)."""
     return pm.join(F.broadcast(top.select("product_id")), on="product_id", how="left_semi")

@@ -64,6 +64,22 @@ def dashboard_forecast_headline(spark: SparkSession, data_dir: str) -> DataFrame
     return forecast.forecast_headline(forecast.product_backtest(_pm(spark, data_dir), top_k=20))
 
 
+def forecast_next_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every product's demand for the month after its last; write and return the table."""
+    out = out_dir.rstrip("/") if out_dir else output_dir(spark, "next-month")
+    forecasts = forecast.next_month_by_product(_pm(spark, data_dir))
+    write_parquet(forecasts, f"{out}/next_month_forecasts")
+    return spark.read.schema(forecasts.schema).parquet(f"{out}/next_month_forecasts")
+
+
+def forecast_stockouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Warn where stock covers at most seven days of forecast demand; write and return the table."""
+    out = out_dir.rstrip("/") if out_dir else output_dir(spark, "stockout-warnings")
+    warnings = forecast.stockout_warnings(Inputs(spark, data_dir).fact)
+    write_parquet(warnings, f"{out}/stockout_warnings")
+    return spark.read.schema(warnings.schema).parquet(f"{out}/stockout_warnings")
+
+
 def series_features_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every product-district series."""
     return feat.series_features_by_district(Inputs(spark, data_dir).fact)

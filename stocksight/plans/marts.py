@@ -137,6 +137,11 @@ def monthly_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.monthly_risk_history(Inputs(spark, data_dir).enriched)
 
 
+def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the alerts against the next month's stockouts, for every month."""
+    return alert_ops.alert_accuracy(Inputs(spark, data_dir).fact)
+
+
 def dashboard_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """High, Medium and High-and-Vital alert counts."""
     return alert_ops.alert_counts(current_alerts(spark, data_dir))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksight.operators import approx, quality, series
 from stocksight.plans.common import Inputs
+from stocksight.session import output_dir
+from stocksight.sources.sinks import write_parquet
 
 
 def _tables(inp: Inputs) -> dict[str, DataFrame]:
@@ -64,6 +67,26 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_gaps(Inputs(spark, data_dir).fact)
 
 
+def load_fact_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the facts that meet the table's constraints, and apart from them the others with their reasons.
+
+    Returns all rows with their verdict, as written.
+    """
+    inp = Inputs(spark, data_dir)
+    out = out_dir.rstrip("/") if out_dir else output_dir(spark, "checked-fact")
+    checked = quality.constraint_reasons(inp.fact, inp.products, inp.districts).persist()
+    try:
+        write_parquet(checked.filter("accepted").drop("accepted", "reasons"), f"{out}/consumption_monthly")
+        write_parquet(checked.filter("NOT accepted").drop("accepted"), f"{out}/quarantine")
+    finally:
+        checked.unpersist()
+    accepted = spark.read.schema(inp.fact.schema).parquet(f"{out}/consumption_monthly").withColumns(
+        {"accepted": F.lit(True), "reasons": F.array().cast("array<string>")}
+    )
+    rejected = spark.read.schema(checked.drop("accepted").schema).parquet(f"{out}/quarantine")
+    return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)))
+
+
 def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and longest stockout runs per product-district series."""
     return series.stockout_streaks(Inputs(spark, data_dir).fact)

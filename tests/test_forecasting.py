@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stocksight.operators import features as feat
 from stocksight.operators import forecast
@@ -167,3 +168,30 @@ def test_top20_backtest_and_summaries(spark):
     naive = {r["product_id"]: r["mape_naive"] for r in forecasting.naive_backtest(spark, data).collect()}
     for r in res:
         assert round(naive[r["product_id"]], 3) == pytest.approx(r["mape_naive"], abs=1e-9)
+
+
+def _months(n: int) -> list[dt.date]:
+    return [_month(i) for i in range(n)]
+
+
+def test_next_month_forecast_of_constant_and_seasonal_demand(spark):
+    seasonal = [100 + 50 * (m.month in (7, 8, 9)) for m in _months(54)]  # ends in June, before the season
+    rows = [("P1", "flat", m, 70) for m in _months(40)] + [("P2", "rains", m, y) for m, y in zip(_months(54), seasonal)]
+    rows += [("P3", "short", m, 5) for m in _months(20)]
+    pm = spark.createDataFrame(rows, "product_id string, product_name string, month date, total_consumption long").withColumns(
+        {"category": F.lit("A"), "criticality": F.lit("Vital")}
+    )
+    got = {r["product_id"]: tuple(r)[1:] for r in forecast.next_month_by_product(pm).collect()}
+    assert set(got) == {"P1", "P2"}
+    assert got["P1"] == ("flat", dt.date(2024, 5, 1), 70, 70)
+    assert got["P2"][1:3] == (dt.date(2025, 7, 1), 100) and 145 <= got["P2"][3] <= 150
+
+
+def test_stockout_warnings_follow_stock_and_forecast(spark):
+    last = _months(30)[-1]
+    rows = [("P", d, m, 60, 10 if m == last else 999) for d in ("low", "none") for m in _months(30)]
+    rows += [("P", "high", m, 60, 100) for m in _months(30)] + [("P", "ended", m, 60, 0) for m in _months(29)]
+    fact = spark.createDataFrame(rows, "product_id string, district_id string, month date, consumption long, stock_end long")
+    fact = fact.withColumn("stock_end", F.when(F.col("district_id") != "none", F.col("stock_end")))
+    got = {r["district_id"]: (r["stock"], round(r["forecast"], 6), r["days_left"], r["warning"]) for r in forecast.stockout_warnings(fact).collect()}
+    assert got == {"low": (10, 60.0, 5.0, True), "high": (100, 60.0, 50.0, False), "none": (None, 60.0, None, False)}
