@@ -3,7 +3,8 @@
 Patterns find assigned passwords, access key ids and long hexadecimal strings.
 Base64 and hexadecimal candidates are also decoded: a span is reported if the
 bytes are a private or public key whose nested lengths add up, or if a dotted
-token starts with a header that names its signature algorithm.
+token starts with a header that names its signature algorithm. The line breaks
+of a key may also be escapes, as in JSON, settings files and source code.
 """
 
 from __future__ import annotations
@@ -31,7 +32,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]{0,40})KEY-----([A-Za-z0-9+/=\s]+)-----END \1KEY-----")
+# A line break written as an escape, and the quotes between two string literals that follow it.
+ESCAPED_BREAK = r"""\\+[nr](?:["'][\s+.]*["'])?"""
+PEM = re.compile(
+    rf"-----BEGIN ([A-Z ]{{0,40}})KEY-----((?:[A-Za-z0-9+/=\s]|\\+/|{ESCAPED_BREAK})+)-----END \1KEY-----"
+)
+NOT_KEY = re.compile(rf"{ESCAPED_BREAK}|[\s\\]+")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
 
@@ -111,7 +117,7 @@ def find_secrets(text: str) -> list[Span]:
     blocks = []
     if "-----BEGIN" in text:
         for m in PEM.finditer(text):
-            if kind := key_kind("".join(m[2].split())):
+            if kind := key_kind(NOT_KEY.sub("", m[2])):
                 blocks.append((kind, m.start(), m.end()))
     for m in ENCODED.finditer(text):
         if not any(a <= m.start() < b for _, a, b in blocks) and (kind := key_kind(m[0])):

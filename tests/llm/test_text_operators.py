@@ -168,6 +168,27 @@ def test_secrets_need_the_right_structure():
     assert credentials.der_elements(key[:-1]) is None
 
 
+def test_keys_with_escaped_line_breaks_are_masked_whole():
+    """The key is made up for the test: its lengths add up, but its bytes are drawn at random."""
+    body = np.random.default_rng(16).bytes(600)
+    encoded = base64.b64encode(b"\x30\x82\x02\x5f\x02\x01\x00\x04\x82\x02\x58" + body).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *[encoded[i : i + 64] for i in range(0, len(encoded), 64)], "-----END PRIVATE KEY-----"]
+    key = "\n".join(lines)
+    in_json = json.dumps({"private_key": key + "\n"})
+    forms = [
+        key,
+        in_json[len('{"private_key": "') : -len('\\n"}')],
+        json.dumps(in_json)[len('"{\\"private_key\\": \\"') : -len('\\\\n\\"}"')],
+        "\\r\\n".join(lines),
+        '\\n" +\n    "'.join(lines),
+        "\\n".join(lines).replace("/", "\\/"),
+    ]
+    for form in forms:
+        assert form.startswith(lines[0]) and form.endswith(lines[-1])
+        text = f'key = "{form}\\n", next'
+        assert credentials.find_secrets(text) == [("der_key", 7, 7 + len(form))]
+
+
 def test_personal_data_patterns_match_plain_regular_expressions():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
