@@ -1,11 +1,11 @@
 """Packing documents into training sequences with a steady mixture of sources.
 
-Every source has a queue of documents. In each round a source earns credit in
-proportion to its share of the mixture and sends the documents that its credit
-covers; what is left over, or still owed for a long document, carries to the
-next round. Since credit grows evenly, the round that sends a document follows
-from the tokens queued before it: no task needs to replay the earlier rounds,
-and deficits carry across partitions as running totals.
+Every source has a queue of tokens, document after document. In each round a
+source earns credit in proportion to its share of the mixture and sends as many
+tokens; a document is cut where the credit ends and goes on in the next round.
+Only fractions of a token are carried over. Since credit grows evenly, the round
+that sends a token follows from its place in the queue: no task needs to replay
+the earlier rounds, and places carry across partitions as running totals.
 """
 
 from __future__ import annotations
@@ -49,12 +49,14 @@ def _packed_ids(docs: DataFrame, vocabulary_file: str, end_id: int) -> DataFrame
 
 
 def schedule(sizes: DataFrame, round_tokens: int, mixture: dict[str, float] | None = None) -> DataFrame:
-    """Add ``round`` and ``position`` (tokens sent before) to row_id, source, n_tokens.
-
-    ``mixture`` gives each source's share of a round. Without it, shares are
-    those of the corpus, so all queues end together. Sources that it leaves out
-    share a round as one more part of the mean size. A source that runs dry
-    leaves its credit unused, and the others go on.
+    """Cut the documents row_id, source, n_tokens into the parts that each round sends.
+
+    Returns row_id, source, round, ``first`` (tokens of the document before the
+    part), ``length`` and ``position`` (tokens sent before). ``mixture`` gives each
+    source's share of a round. Without it, shares are those of the corpus, so all
+    queues end together. Sources that it leaves out share a round as one more part
+    of the mean size. A source that runs dry leaves its credit unused, and the
+    others go on.
     """
     totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("share"))
     if mixture:
@@ -65,11 +67,19 @@ def schedule(sizes: DataFrame, round_tokens: int, mixture: dict[str, float] | No
         F.col("source").alias("quantum_source"), (F.col("share") / F.col("all_shares") * round_tokens).alias("quantum")
     )
     queued = running_total(sizes, "n_tokens", ["row_id"], "queued", within="source")
-    rounds = queued.join(quanta, F.col("source").eqNullSafe(F.col("quantum_source"))).withColumn(
-        "round", F.ceil((F.col("queued") + F.col("n_tokens")) / F.col("quantum"))
+    # Slice k of a queue starts at token k * step. It is what one round sends, or a single token if rounds send less.
+    step, k = F.greatest("quantum", F.lit(1.0)), F.col("slice")
+    start, end = F.col("queued"), F.col("queued") + F.col("n_tokens")
+    slices = F.sequence(F.greatest(F.floor((start - 1) / step), F.lit(0)), F.floor(end / step))
+    parts = (
+        queued.join(quanta, F.col("source").eqNullSafe(F.col("quantum_source")))
+        .withColumn("slice", F.explode(slices))
+        .withColumn("first", F.greatest(start, F.ceil(k * step)) - start)
+        .withColumn("length", F.least(end, F.ceil((k + 1) * step)) - start - F.col("first"))
+        .where("length > 0")
+        .select("row_id", "source", F.floor(k * (step / F.col("quantum"))).alias("round"), "first", "length")
     )
-    planned = stored(rounds.select("row_id", "source", "n_tokens", "round"), "packing-rounds")
-    return running_total(planned, "n_tokens", ["round", "source", "row_id"], "position")
+    return running_total(stored(parts, "packing-rounds"), "length", ["round", "source", "row_id"], "position")
 
 
 def pack_documents(
@@ -83,32 +93,37 @@ def pack_documents(
     """Pieces of documents with their place in the sequences.
 
     Returns doc_id, start, length, ids (binary), doc_tokens, sequence_id, offset
-    and source. Documents follow each other without gaps and are cut where a
-    sequence is full, so only the last sequence can be short. A NULL text counts
-    as empty and still has its end id; NULL sources are a source of their own;
-    repeated rows are all packed. Token ids must be below 65,536.
+    and source. Pieces follow each other without gaps, so only the last sequence
+    can be short. Documents are cut where a sequence is full, and where their
+    source has filled its share of ``round_sequences`` sequences. A NULL text
+    counts as empty and still has its end id; NULL sources are a source of their
+    own; repeated rows are all packed. Token ids must be below 65,536.
     """
     encoded = stored(
         _packed_ids(docs, vocabulary_file, end_id).withColumn("row_id", F.monotonically_increasing_id()), "packing-ids"
     )
     planned = schedule(encoded.select("row_id", "source", "n_tokens"), round_sequences * sequence_tokens, mixture)
-    placed = encoded.join(planned.select("row_id", "position"), "row_id")
+    parts = planned.groupBy("row_id").agg(F.collect_list(F.struct("first", "length", "position")).alias("parts"))
+    placed = encoded.join(parts, "row_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                n, position = row["n_tokens"], row["position"]
+                n = row["n_tokens"]
                 ids = unpack(row["packed"], BITS, n).tobytes()
-                full = range(position - position % sequence_tokens + sequence_tokens, position + n, sequence_tokens)
-                cuts = [0, *(p - position for p in full), n]
-                for a, b in zip(cuts, cuts[1:]):
-                    sequence, offset = divmod(position + a, sequence_tokens)
-                    rows.append((row["doc_id"], a, b - a, ids[4 * a : 4 * b], n, sequence, offset, row["source"]))
+                for part in row["parts"]:
+                    a, position, end = part["first"], part["position"], part["position"] + part["length"]
+                    while position < end:
+                        sequence, offset = divmod(position, sequence_tokens)
+                        size = min(sequence_tokens - offset, end - position)
+                        piece = ids[4 * a : 4 * (a + size)]
+                        rows.append((row["doc_id"], a, size, piece, n, sequence, offset, row["source"]))
+                        a, position = a + size, position + size
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)], PIECE_NAMES)
 
-    return placed.select("doc_id", "source", "n_tokens", "packed", "position").mapInArrow(cut, PIECES)
+    return placed.select("doc_id", "source", "n_tokens", "packed", "parts").mapInArrow(cut, PIECES)
 
 
 PIECE_NAMES = [part.split()[0] for part in PIECES.split(", ")]

@@ -157,6 +157,18 @@ def test_token_files_and_sequences_hold_every_id(spark, scratch_dir):
         assert b"".join(x for _, x in mine) == ids
 
 
+def test_every_window_of_sequences_holds_the_mixture(spark):
+    """One document far longer than a window, and a source too small to send a token in each."""
+    texts = [(passage(1, 9000), "books"), *[(passage(i, 40), "web") for i in range(2, 200)], ("one", "tiny")]
+    docs = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(texts)], "doc_id long, text string, source string")
+    pieces = packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json"), sequence_tokens=64, round_sequences=8).collect()
+    sources = np.array([p["source"] for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])) for _ in range(p["length"])])
+    assert len(sources) == sum({p["doc_id"]: p["doc_tokens"] for p in pieces}.values())
+    target = np.mean(sources == "books") * 512
+    windows = [int(np.sum(sources[i : i + 512] == "books")) for i in range(0, len(sources) - 511, 512)]
+    assert len(windows) > 20 and max(abs(w - target) for w in windows) <= 4
+
+
 def test_secrets_need_the_right_structure():
     part = lambda x: base64.urlsafe_b64encode(x).decode().rstrip("=")
     token = ".".join([part(json.dumps({"alg": "HS256"}).encode()), part(b'{"sub":"nobody"}'), part(b"0" * 32)])
