@@ -32,14 +32,14 @@ GROUP_SEGMENTS = 300
 BLOCK_BYTES = 100_000
 
 
-def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(data: np.ndarray, length: int, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first start, number of starts and distance to the anchor of a text's segments."""
-    n = len(data) - ANCHOR + 1
+    n = len(data) - anchor + 1
     starts = np.arange(n)
-    hashes = stretch_hashes(data, starts, starts + ANCHOR)
+    hashes = stretch_hashes(data, starts, starts + anchor)
     # The place in the low bits makes the leftmost of equal hashes the smallest.
     least = (hashes & ~PLACE_BITS) | starts.astype(np.uint64)
-    width, span = length - ANCHOR + 1, 1
+    width, span = length - anchor + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
