@@ -95,16 +95,21 @@ def _lettered(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, row, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "row")), batch["text"], batch["parts"]):
+            flat = batch["parts"].flatten()
+            parts = list(zip(*(flat.field(k).to_pylist() for k in range(4))))
+            bounds = batch["parts"].offsets.to_numpy().tolist()
+            bounds = [b - bounds[0] for b in bounds]
+            docs = zip(batch["doc"].to_pylist(), batch["row"].to_pylist(), batch["text"], bounds, bounds[1:])
+            for doc, row, text, begin, end in docs:
                 hashes = word_hashes(text)
                 letters = ((hashes >> np.uint64(58)).astype(np.uint8) + LETTERS).tobytes()
                 starts = np.arange(len(hashes) - words + 1)
                 windows = stretch_hashes(hashes, starts, starts + words)
                 checks = windows.astype(CHECK).tobytes()
                 keys = windows.view(np.int64)
-                for p in parts.as_py():
-                    a, b = p["start"], p["start"] + p["width"]
-                    for i, j, key in [(k, k + 1, int(keys[k])) for k in range(a, b)] if p["crowded"] else [(a, b, p["anchor"])]:
+                for anchor, a, width, crowded in parts[begin:end]:
+                    b = a + width
+                    for i, j, key in [(k, k + 1, int(keys[k])) for k in range(a, b)] if crowded else ((a, b, anchor),):
                         found.append((key, doc, row, i, letters[i : j + words - 1], checks[4 * i : 4 * j]))
             columns = list(zip(*found)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TEXT_TYPES)], TEXT_NAMES)
@@ -118,45 +123,67 @@ TEXT_TYPES = [pa.int64()] * 4 + [pa.binary()] * 2
 
 
 class PhraseBook:
-    """The phrases of a shard: windows that recur, with their first place."""
+    """The phrases of a shard, with the first place of each.
+
+    Texts of one key are added one after the other. A text that is the only one of its
+    key is a phrase as a whole. Of several, the windows that recur are the phrases.
+    """
 
     def __init__(self, words: int):
         self.words = words
-        self.seen: dict[tuple[str, bytes], tuple[Place, bool]] = {}
+        self.phrases: dict[str, dict[bytes, Place]] = {}
+        self.key: int | None = None
+        self.texts: list[tuple[str, bytes, Place, bool]] = []
         self.automaton: ahocorasick.Automaton | None = None
 
-    def add(self, letters: str, checks: bytes, place: Place, repeated: bool) -> None:
-        """Note the windows of a distinct text, which first stands at ``place``."""
-        doc, row, start = place
-        for i in range(len(checks) // CHECK.itemsize):
-            key = letters[i : i + self.words], checks[4 * i : 4 * i + 4]
-            here = (doc, row, start + i)
-            before = self.seen.get(key)
-            self.seen[key] = (min(before[0], here), True) if before else (here, repeated)
+    def add(self, key: int, letters: str, checks: bytes, place: Place, repeated: bool) -> None:
+        """Note a distinct text, which first stands at ``place`` and may be ``repeated`` elsewhere."""
+        if key != self.key:
+            self._confirm()
+            self.key = key
+        self.texts.append((letters, checks, place, repeated))
+
+    def _confirm(self) -> None:
+        """Make phrases of what recurs among the texts of the last key."""
+        seen: dict[tuple[str, bytes], tuple[Place, bool]] = {}
+        if len(self.texts) == 1:
+            letters, checks, place, repeated = self.texts[0]
+            seen[letters, checks] = place, repeated
+        else:
+            for letters, checks, (doc, row, start), repeated in self.texts:
+                for i in range(len(checks) // CHECK.itemsize):
+                    window = letters[i : i + self.words], checks[4 * i : 4 * i + 4]
+                    here = (doc, row, start + i)
+                    before = seen.get(window)
+                    seen[window] = (min(before[0], here), True) if before else (here, repeated)
+        for (letters, checks), (place, repeated) in seen.items():
+            if repeated:
+                places = self.phrases.setdefault(letters, {})
+                places[checks] = min(place, places.get(checks, place))
+        self.texts = []
 
     def compile(self) -> None:
-        """Build the automaton of the windows that stand at more than one place."""
-        phrases: dict[str, dict[bytes, Place]] = {}
-        for (letters, check), (place, repeated) in self.seen.items():
-            if repeated:
-                phrases.setdefault(letters, {})[check] = place
-        self.seen = {}
+        self._confirm()
         self.automaton = ahocorasick.Automaton()
-        for letters, places in phrases.items():
-            self.automaton.add_word(letters, places)
+        for letters, places in self.phrases.items():
+            self.automaton.add_word(letters, (len(letters), places))
         self.automaton.make_automaton()
 
-    def later_copies(self, letters: str, checks: bytes, place: Place) -> list[int]:
-        """Starts of the windows in a text at ``place`` that also start earlier."""
+    def later_copies(self, letters: str, checks: bytes, place: Place) -> list[list[int]]:
+        """(start, run) of the windows in a text at ``place`` that also start earlier."""
         if not self.automaton:
             return []
         doc, row, start = place
-        out = []
-        for end, places in self.automaton.iter(letters):
-            i = end - self.words + 1
-            first = places.get(checks[4 * i : 4 * i + 4])
-            if first is not None and first != (doc, row, start + i):
-                out.append(start + i)
+        out: list[list[int]] = []
+        for end, (size, places) in self.automaton.iter(letters):
+            i, run = end - size + 1, size - self.words + 1
+            first = places.get(checks[4 * i : 4 * (i + run)])
+            if first is None or first == (doc, row, start + i):
+                continue
+            if out and out[-1][0] + out[-1][1] == start + i:
+                out[-1][1] += run
+            else:
+                out.append([start + i, run])
         return out
 
 
@@ -173,46 +200,36 @@ def _located(texts: DataFrame, words: int) -> DataFrame:
         texts.groupBy(shard.alias("shard")).agg(F.ceil(F.count("*") / SHARE_TEXTS).cast("int").alias("shares")), "shares"
     )
     book = kinds.select(
-        shard.alias("shard"), F.lit(0).alias("is_text"), "first.doc", "first.row", "first.start", "letters", "checks", "repeated"
+        shard.alias("shard"), F.lit(0).alias("is_text"), "first.doc", "first.row", "first.start", "letters", "checks", "repeated", "key"
     )
     book = book.join(shares, "shard").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     stream = texts.select(
-        shard.alias("shard"), F.lit(1).alias("is_text"), "doc", "row", "start", "letters", "checks", F.lit(False).alias("repeated")
+        shard.alias("shard"), F.lit(1).alias("is_text"), "doc", "row", "start", "letters", "checks", F.lit(False).alias("repeated"), F.lit(0).cast("long").alias("key")
     )
     stream = stream.join(shares, "shard").withColumn("share", F.pmod(F.xxhash64("row", "start"), "shares").cast("int"))
     order = ["shard", "share", "is_text"]
-    dealt = book.unionByName(stream).drop("shares").repartition("shard", "share").sortWithinPartitions(*order)
+    dealt = book.unionByName(stream).drop("shares").repartition("shard", "share").sortWithinPartitions(*order, "key")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, book = None, PhraseBook(words)
+        names = [*order, "doc", "row", "start", "letters", "checks", "repeated", "key"]
         for batch in batches:
-            rows, starts = [], []
-            names = [*order, "doc", "row", "start", "letters", "checks", "repeated"]
-            for shard, share, is_text, doc, row, start, letters, checks, repeated in zip(*(batch[c].to_pylist() for c in names)):
+            found = []
+            for shard, share, is_text, doc, row, start, letters, checks, repeated, key in zip(*(batch[c].to_pylist() for c in names)):
                 if (shard, share) != at:
                     at, book = (shard, share), PhraseBook(words)
                 if not is_text:
-                    book.add(letters.decode(), checks, (doc, row, start), repeated)
+                    book.add(key, letters.decode(), checks, (doc, row, start), repeated)
                     continue
                 if book.automaton is None:
                     book.compile()
-                for found in book.later_copies(letters.decode(), checks, (doc, row, start)):
-                    rows.append(row)
-                    starts.append(found)
-            yield _runs(np.array(rows, np.int64), np.array(starts, np.int64))
+                found += [(row, first, run) for first, run in book.later_copies(letters.decode(), checks, (doc, row, start))]
+            columns = list(zip(*found)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "start", "run"])
 
     return dealt.mapInArrow(locate, "row long, start long, run long")
 
 
-def _runs(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Successive starts of a row as one run."""
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (starts[1:] != starts[:-1] + 1)
-    first = np.flatnonzero(new)
-    columns = [rows[first], starts[first], np.diff(np.append(first, len(rows)))]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "start", "run"])
-
-
 def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 1_000) -> DataFrame:
     """doc_id, n_words, n_removed and ``text`` (the words left, joined by one space) for every row.
 
