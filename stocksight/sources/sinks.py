@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocksight.session import output_dir
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
@@ -46,3 +48,10 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
 
     df = spark.read.schema(FACT).parquet(path)
     return df.select(*FACT_COLUMNS)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back, so that steps after it restart from files."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
