@@ -1,20 +1,18 @@
-"""Watermarked monthly totals over the report feed replayed in submission order.
+"""Watermarked monthly totals over past reports, replayed in submission order.
 
-The report table is one file, which a file stream reads as a single
-micro-batch, so no report could ever arrive late. This lays the table out once
-with Spark, as one folder of several files per submission year, and streams the
-folders oldest first, one per micro-batch; the library's watermarked aggregation
-then closes months and discards reports that come too late.
+A file stream may read a whole table as one micro-batch, in which no report can
+arrive late. So the table is laid out once, as one folder of several files per
+submission year, and the folders are streamed oldest first, one per micro-batch.
+The watermarked aggregation then closes months and discards reports that come too
+late, as it would have done at the time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.session import checkpoint_root
+from stocksight.session import output_dir
 from stocksight.sources.tables import read_input
 from stocksight.streaming.reports_stream import (
     LATENESS,
@@ -25,7 +23,6 @@ from stocksight.streaming.reports_stream import (
     run_monthly_totals,
 )
 
-
 YEAR = "submission_year"
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -41,8 +38,9 @@ def lay_out_by_year(spark: SparkSession, data_dir: str, landing: str) -> list[st
     return [f"{landing}/{YEAR}={r[YEAR]}" for r in years]
 
 
-def stream_monthly_totals_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = f"{checkpoint_root(spark).rstrip('/')}/stocksight-output/monthly-totals-{uuid.uuid4().hex[:12]}"
+def replay_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of the whole report table, without the reports that came after their month had closed."""
+    root = output_dir(spark, "monthly-totals")
     table, checkpoint = f"{root}/monthly_totals", f"{root}/_checkpoint"
     # Each year resumes the same query. Empty batches in between would move the watermark on before the next year.
     # As patterns, the paths let a resumed query also read the folder of its last batch.
