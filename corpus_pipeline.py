@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that start at more than one place."""
-    return _with_text(remove_repeats(docs), F.col("text"), docs.columns)
+    """Cut passages of 250 bytes, some 50 short words, that start at more than one place."""
+    return _with_text(remove_repeats(docs, length=250), F.col("text"), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
