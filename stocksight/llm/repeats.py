@@ -265,13 +265,13 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
 
 KEPT = (
     T.StructType()
-    .add("data", T.BinaryType())
+    .add("kept", T.BinaryType())
     .add("n_bytes", T.LongType())
     .add("n_removed", T.LongType())
     .add("n_spans", T.LongType())
 )
 KEPT_ARROW = pa.struct(
-    [("data", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+    [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
 )
 
 
@@ -281,18 +281,18 @@ def valid_text(data: pa.Array) -> pa.Array:
     return pa.array([d.as_py().decode("utf-8", "ignore") for d in data], pa.string())
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Every row with ``text`` cut, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left).
+def remove_repeats(docs: DataFrame, length: int = 400, details: str | None = None) -> DataFrame:
+    """Every row of ``docs`` with repeated passages cut out of ``text``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts at
-    another place of the corpus, the same document included. ``kept`` holds the
-    exact bytes; ``text`` leaves out halves of characters at the cuts. A NULL
-    text stays NULL and counts as empty. Equal rows repeat each other. Other
-    columns are kept as they are.
+    another place of the corpus, the same document included. ``text`` leaves out
+    halves of characters at the cuts. A NULL text stays NULL and counts as empty.
+    Equal rows repeat each other. Other columns are kept as they are, whatever
+    their names. ``details`` names one more column, with the exact bytes that are left
+    (``kept``), ``n_bytes`` (of the input), ``n_removed`` and ``n_spans``.
     """
-    keyed = _keyed(docs)
-    spans = repeated_passages(keyed, length)
-    names = [c for c in docs.columns if c != "text"]
+    keyed = _keyed(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    spans = repeated_passages(keyed.select("row", "text"), length)
 
     @F.arrow_udf(KEPT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -307,23 +307,17 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     at = s["start"]
                 removed += max(0, s["end"] - at)
                 at = max(at, s["end"])
-            rows.append({"data": b"".join([*left, data[at:]]), "n_bytes": len(data), "n_removed": removed, "n_spans": runs})
+            rows.append({"kept": b"".join([*left, data[at:]]), "n_bytes": len(data), "n_removed": removed, "n_spans": runs})
         return pa.array(rows, KEPT_ARROW)
 
     joined = keyed.join(spans.withColumnRenamed("row", "span_row"), F.col("row") == F.col("span_row"), "left")
-    done = joined.select(*[F.col(c) for c in names], F.col("text").isNull().alias("no_text"), cut("text", "spans").alias("cut"))
-    return done.select(
-        *names,
-        F.when(~F.col("no_text"), valid_text(F.col("cut.data"))).alias("text"),
-        "cut.n_bytes",
-        "cut.n_removed",
-        "cut.n_spans",
-        F.col("cut.data").alias("kept"),
-    )
+    done = joined.select("given", F.col("text").isNull().alias("no_text"), cut("text", "spans").alias("cut"))
+    text = F.when(~F.col("no_text"), valid_text(F.col("cut.kept")))
+    columns = [(text if c == "text" else F.col("given").getField(c)).alias(c) for c in docs.columns]
+    return done.select(*columns, *([F.col("cut").alias(details)] if details else []))
 
 
 def remove_corpus_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated passages of 400 bytes from the whole corpus and return what is left, as digests."""
-    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
-    )
+    cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), details="cut")
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 ID = np.dtype("<u4")
 MEMO_WORDS = 500_000
 MEMO_LENGTH = 60
+IDLE_WORDS = 100_000  # about 20 MB
 SLICE_BYTES = 4 << 20
 
 # A space that is followed by another blank or by the end belongs to a run of
@@ -144,7 +146,7 @@ def id_batches(vocabulary_file: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
     """A function that pairs each batch of a task with the ids of its ``text``, without special tokens.
 
     The vocabulary is read once, where the job is planned, and travels with it.
-    The memo lasts for one task, so that idle workers hold no memory.
+    Between tasks, a worker keeps the first words it met, which are mostly the common ones.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
 
@@ -154,7 +156,7 @@ def id_batches(vocabulary_file: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for batch in batches:
                 yield batch, encoder(batch["text"])
         finally:
-            encoder.memo.clear()
+            encoder.memo = dict(islice(encoder.memo.items(), IDLE_WORDS))
             pa.default_memory_pool().release_unused()
 
     return encode

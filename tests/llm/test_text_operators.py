@@ -83,9 +83,18 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, group):
                 gone[i : i + 400] = True
         left = bytes(b for b, g in zip(d, gone) if not g)
         expected[10 + k] = (len(d), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), left)
-    rows = repeats.remove_repeats(table(spark, texts)).collect()
-    # ``kept`` is also a column of the input; the operator's own comes last.
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r[-1])) for r in rows} == expected
+    rows = repeats.remove_repeats(table(spark, texts), details="cut").collect()
+    assert {r["doc_id"]: (r["cut"]["n_bytes"], r["cut"]["n_removed"], r["cut"]["n_spans"], bytes(r["cut"]["kept"])) for r in rows} == expected
+
+
+def test_repeats_leave_the_users_columns_alone(spark):
+    """Columns with the names that the operator uses inside come back as they were."""
+    names = ["row", "spans", "no_text", "kept", "n_bytes", "given", "cut", "span_row"]
+    text = passage(8)
+    docs = spark.createDataFrame([(1, text, *range(8)), (2, text + "!", *range(8, 16))], ["doc_id", "text", *names])
+    got = repeats.remove_repeats(docs).orderBy("doc_id")
+    assert got.columns == docs.columns
+    assert [tuple(r) for r in got.collect()] == [(1, "", *range(8)), (2, "!", *range(8, 16))]
 
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
