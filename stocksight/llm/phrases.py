@@ -55,7 +55,7 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def _anchored(rows: DataFrame, words: int) -> DataFrame:
-    """anchor, content (hash of all words of the stretch), row, start and width of every stretch."""
+    """anchor, kind (one of 64 bits, by a hash of all words), row, start and width of every stretch."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +66,8 @@ def _anchored(rows: DataFrame, words: int) -> DataFrame:
                     part = hashes[base : base + STRETCH + words - 1]
                     anchors, starts, widths, _ = segments(part, words, ANCHOR)
                     content = stretch_hashes(part, starts, starts + widths + words - 1)
-                    parts.append([anchors, content, np.full(len(starts), row), starts + base, widths])
+                    kinds = np.uint64(1) << (content & np.uint64(63))
+                    parts.append([anchors, kinds, np.full(len(starts), row), starts + base, widths])
             if parts:
                 columns = [np.concatenate(c).astype(np.uint64).view(np.int64) for c in zip(*parts)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], STRETCH_NAMES)
@@ -74,7 +75,7 @@ def _anchored(rows: DataFrame, words: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(find, ", ".join(f"{c} long" for c in STRETCH_NAMES))
 
 
-STRETCH_NAMES = ["anchor", "content", "row", "start", "width"]
+STRETCH_NAMES = ["anchor", "kind", "row", "start", "width"]
 
 
 def _places_differ() -> Column:
@@ -230,7 +231,7 @@ def _located(texts: DataFrame, words: int) -> DataFrame:
     return dealt.mapInArrow(locate, "row long, start long, run long")
 
 
-def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 1_000) -> DataFrame:
+def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 62) -> DataFrame:
     """doc_id, n_words, n_removed and ``text`` (the words left, joined by one space) for every row.
 
     A word goes if it lies in a window of ``words`` words that also starts earlier: in a
@@ -239,18 +240,15 @@ def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 1_000) ->
     doc_id are separate documents if their texts differ; if not, they are one document and
     each gets its result. An empty table gives an empty one. Other columns are ignored.
 
-    ``crowd`` is the number of different texts around one anchor from which on they are
-    spread over several shards. It doesn't change the result.
+    The texts around one anchor are spread over several shards if their hashes have set more than
+    ``crowd`` of 64 bits, which takes some 200 different texts. This doesn't change the result.
     """
     rows = _rows(docs)
     every = stored(_anchored(rows, words), "anchored-stretches")
-    recurring = every.groupBy("anchor").agg(_places_differ().alias("recurs")).where("recurs").select("anchor")
-    shared = stored(every.join(recurring, "anchor"), "shared-stretches")
-    kinds = shared.groupBy("anchor", "content").agg(F.lit(1).alias("one"))
-    crowds = stored(kinds.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
-    wanted = shared.join(crowds.withColumn("crowded", F.lit(True)), "anchor", "left").withColumn(
-        "crowded", F.coalesce("crowded", F.lit(False))
+    anchors = every.groupBy("anchor").agg(
+        _places_differ().alias("recurs"), (F.bit_count(F.bit_or("kind")) > crowd).alias("crowded")
     )
+    wanted = every.drop("kind").join(anchors.where("recurs").drop("recurs"), "anchor")
     found = _located(stored(_lettered(rows, wanted, words), "lettered-texts"), words)
     cuts = found.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set(F.struct("start", "run")).alias("cuts"))
 

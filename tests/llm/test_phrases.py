@@ -37,7 +37,7 @@ def some_texts():
     return texts + [" ".join(fresh(12) + shared[3][:21] + fresh(12)) for _ in range(12)]
 
 
-@pytest.mark.parametrize("crowd", [2, 1000])
+@pytest.mark.parametrize("crowd", [2, 62])
 def test_equals_a_search_over_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(phrases, "SHARD_KINDS", 10)
     monkeypatch.setattr(phrases, "SHARE_TEXTS", 15)
