@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksight import schemas
 from stocksight.operators import features as feat
-from stocksight.operators import forecast, kpis
+from stocksight.operators import forecast, known, kpis
 from stocksight.plans.common import Inputs
 from stocksight.session import output_dir
 from stocksight.sources.sinks import write_parquet
@@ -96,3 +96,8 @@ def forecast_by_district_backtest(spark: SparkSession, data_dir: str) -> DataFra
     """One boosted model per product-district series, all in parallel."""
     return forecast.district_backtest(Inputs(spark, data_dir).fact)
 
+
+
+def backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the previous-month forecast on figures as known at the time, against corrected ones."""
+    return known.known_backtest(Inputs(spark, data_dir).reports)

@@ -9,6 +9,11 @@ or deduplicated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +30,8 @@ def _convert(c: Column, source_type: T.DataType, target: T.DataType) -> Column:
         # Text such as "12.0" or " 12" still converts to an integer; "12.7" does not.
         number = F.trim(c).try_cast("decimal(38,9)")
         return F.when(number == F.floor(number), number.try_cast(target))
+    if isinstance(source_type, T.FractionalType) and isinstance(target, T.IntegralType):
+        return F.when(c == F.floor(c), c.try_cast(target))
     return c.try_cast(target)
 
 
@@ -44,13 +51,35 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _files_by_schema(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files of a folder as one frame for each schema among them."""
+    files = spark.read.parquet(path).inputFiles()
+    reader = spark.read.option("basePath", path)
+    with ThreadPoolExecutor(max_workers=16) as pool:  # the driver reads one footer for each file
+        found = list(pool.map(lambda f: reader.parquet(f).schema.json(), files))
+    groups: dict[str, list[str]] = {}
+    for file, schema in zip(files, found):
+        groups.setdefault(schema, []).append(file)
+    return [reader.parquet(*group) for group in groups.values()]
+
+
 def read_parquet(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Read a Parquet file or folder; conform it when ``table`` names a declared input.
 
     The columns are those of all files: one older file without a column leaves
-    the others' values as they are.
+    the others' values as they are. Files that hold a column of a declared input in different
+    types, such as 32-bit and 64-bit integers, are conformed apart.
     """
-    df = spark.read.option("mergeSchema", True).parquet(path)
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(path)
+    except (Py4JJavaError, PySparkException) as error:
+        if table is None or "[CANNOT_MERGE_SCHEMAS]" not in str(error):
+            raise
+        parts = _files_by_schema(spark, path)
+        # A column that only some files lack is unknown there, not zero.
+        present = {c for part in parts for c in part.columns}
+        filled = [p.withColumns({c: F.lit(None) for c in present - set(p.columns)}) for p in parts]
+        return reduce(DataFrame.unionByName, [conform(p, table) for p in filled])
     return conform(df, table) if table else df
 
 

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from stocksight import schemas
-from stocksight.sources.tables import conform, read_csv
+from stocksight.sources.tables import conform, read_csv, read_parquet
 
 
 def test_csv_values_convert_or_become_null(spark):
@@ -51,3 +51,25 @@ def test_boolean_stockout_and_narrow_types_conform(spark):
     )
     r = conform(src, "consumption_monthly").first()
     assert r["stockout"] == 1 and r["consumption"] == 1 and abs(r["rainfall_mm"] - 1.5) < 1e-9
+
+
+def test_files_of_different_integer_widths(spark, tmp_path):
+    """A 32-bit, a 64-bit and a fractional column read as one; a file without the column has NULLs."""
+    month = "DATE '2025-01-01' AS month"
+    for name, columns in {
+        "a": f"'P' AS product_id, {month}, CAST(id AS INT) AS consumption",
+        "b": f"'P' AS product_id, {month}, id + 10 AS consumption",
+        "c": f"'P' AS product_id, {month}, CAST(id + 20.5 * (id % 2) AS DOUBLE) AS consumption",
+        "d": f"'P' AS product_id, {month}",
+    }.items():
+        spark.range(2).selectExpr(*columns.split(", ")).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    for part in tmp_path.glob("[a-d]/part-*.parquet"):
+        os.link(part, folder / f"{part.parent.name}.parquet")
+    got = read_parquet(spark, str(folder), "consumption_monthly")
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in schemas.FACT]
+    values = [r["consumption"] for r in got.collect()]
+    assert sorted(v for v in values if v is not None) == [0, 0, 1, 10, 11]
+    assert values.count(None) == 3
+    assert {r["orders_received"] for r in got.collect()} == {0}
