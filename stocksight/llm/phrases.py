@@ -25,9 +25,9 @@ from stocksight.llm.hashing import stretch_hashes
 from stocksight.llm.repeats import segments
 from stocksight.llm.tables import read_documents, stored
 
-ANCHOR = 8  # words
+ANCHOR = 5  # words
 STRETCH = 1 << 22  # starts handled at once in a long text
-SHARD_KINDS = 5_000
+SHARD_TEXTS = 10_000
 SHARE_TEXTS = 100_000
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 CHECK = np.dtype("<u4")
@@ -191,11 +191,8 @@ class PhraseBook:
 def _located(texts: DataFrame, words: int) -> DataFrame:
     """row, start and run: windows of the texts that also start earlier."""
     place = F.struct("doc", "row", "start")
-    kinds = stored(
-        texts.groupBy("key", "letters", "checks").agg(F.min(place).alias("first"), _places_differ().alias("repeated")),
-        "phrase-texts",
-    )
-    shards = max(1, kinds.count() // SHARD_KINDS)
+    kinds = texts.groupBy("key", "letters", "checks").agg(F.min(place).alias("first"), _places_differ().alias("repeated"))
+    shards = max(1, texts.count() // SHARD_TEXTS)
     shard = F.pmod(F.xxhash64("key"), F.lit(shards))
     shares = stored(
         texts.groupBy(shard.alias("shard")).agg(F.ceil(F.count("*") / SHARE_TEXTS).cast("int").alias("shares")), "shares"

@@ -63,9 +63,10 @@ class TextEncoder:
     ``encode_words`` does so for strings that start with their only space.
     """
 
-    def __init__(self, encode_texts: Encode, encode_words: Encode):
+    def __init__(self, encode_texts: Encode, encode_words: Encode, memo_words: int = MEMO_WORDS):
         self.encode_texts = encode_texts
         self.encode_words = encode_words
+        self.memo_words = memo_words
         self.memo: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -96,10 +97,14 @@ class TextEncoder:
             pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.tobytes())]
         )
 
+    def forget(self) -> None:
+        """Keep only the first words met, which are mostly the common ones."""
+        self.memo = dict(islice(self.memo.items(), IDLE_WORDS))
+
     def _lookup(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, from the memo where it has them."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+        if len(self.memo) > self.memo_words:
+            self.forget()
         out = [self.memo.get(w) for w in words]
         places = [i for i, ids in enumerate(out) if ids is None]
         new = [words[i] for i in places]
@@ -139,14 +144,14 @@ def library_encoder(vocabulary: str) -> TextEncoder:
             out += [ids[a:b] for a, b in zip([0, *ends], ends)]
         return out
 
-    return TextEncoder(encode_texts, encode_words)
+    return TextEncoder(encode_texts, encode_words, memo_words=MEMO_WORDS // 2)
 
 
 def id_batches(vocabulary_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]:
     """A function that pairs each batch of a task with the ids of its ``text``, without special tokens.
 
     The vocabulary is read once, where the job is planned, and travels with it.
-    Between tasks, a worker keeps the first words it met, which are mostly the common ones.
+    Between tasks, a worker keeps part of its memo.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
 
@@ -156,7 +161,7 @@ def id_batches(vocabulary_file: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for batch in batches:
                 yield batch, encoder(batch["text"])
         finally:
-            encoder.memo = dict(islice(encoder.memo.items(), IDLE_WORDS))
+            encoder.forget()
             pa.default_memory_pool().release_unused()
 
     return encode

@@ -39,7 +39,7 @@ def some_texts():
 
 @pytest.mark.parametrize("crowd", [2, 62])
 def test_equals_a_search_over_all_windows(spark, monkeypatch, crowd):
-    monkeypatch.setattr(phrases, "SHARD_KINDS", 10)
+    monkeypatch.setattr(phrases, "SHARD_TEXTS", 20)
     monkeypatch.setattr(phrases, "SHARE_TEXTS", 15)
     docs = list(enumerate(some_texts(), start=5))
     given = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
