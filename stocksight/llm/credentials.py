@@ -27,7 +27,7 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "signed_token", "der_key", "ssh_key")
 
 ASSIGN = re.compile(
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -35,7 +35,8 @@ ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 # A line break written as an escape, and the quotes between two string literals that follow it.
 ESCAPED_BREAK = r"""\\+[nr](?:["'][\s+.]*["'])?"""
 PEM = re.compile(
-    rf"-----BEGIN ([A-Z ]{{0,40}})KEY-----((?:[A-Za-z0-9+/=\s]|\\+/|{ESCAPED_BREAK})+)-----END \1KEY-----"
+    rf"-----BEGIN ([A-Z ]{{0,40}})KEY-----((?:(?:\s|{ESCAPED_BREAK})*[A-Z][A-Za-z-]{{1,20}}: [^\r\n\\]++)*)"
+    rf"((?:[A-Za-z0-9+/=\s]|\\+/|{ESCAPED_BREAK})+)-----END \1KEY-----"
 )
 NOT_KEY = re.compile(rf"{ESCAPED_BREAK}|[\s\\]+")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
@@ -72,25 +73,23 @@ def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """A sequence that holds a key: its elements fit, and one is a key-sized number, string or inner key."""
+    """A private key in one of its usual layouts; public keys, certificates and signatures have others."""
     outer = der_elements(data) if len(data) >= 24 and data[0] == 0x30 else None
-    if not outer or len(outer) != 1:
+    inner = der_elements(outer[0][1]) if outer and len(outer) == 1 else None
+    if not inner or len(inner) < 2:
         return False
-    inner = der_elements(outer[0][1])
-    return bool(inner) and len(inner) >= 2 and any(tag in (2, 3, 4) and len(body) >= 16 for tag, body in inner)
+    tags = [tag for tag, _ in inner]
+    if tags == [0x30, 4]:  # an encrypted key: the algorithm's id, then the key
+        return inner[0][1][:1] == b"\x06" and len(inner[1][1]) >= 16
+    if inner[0] not in ((2, b"\0"), (2, b"\1")):
+        return False
+    # After a version: the key itself, an algorithm and the key, or the key's numbers.
+    return (tags[1] == 4 and len(inner[1][1]) >= 16) or tags[1:3] == [0x30, 4] or tags[1:6] == [2] * 5
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """A private key file's marker, or length-prefixed fields that start with a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    fields, at = 0, 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        if fields == 0 and not data[at + 4 : at + 4 + size].startswith((b"ssh-", b"ecdsa-")):
-            return False
-        at, fields = at + 4 + size, fields + 1
-    return fields >= 2 and at == len(data)
+    """The marker of a private key file."""
+    return data.startswith(b"openssh-key-v1\0")
 
 
 def is_signed_header(part: str) -> bool:
@@ -103,10 +102,23 @@ def is_signed_header(part: str) -> bool:
 
 
 def key_kind(candidate: str) -> str | None:
+    """What kind of key an encoded string holds, also as a whole PEM file that was encoded again."""
     data = decoded(candidate)
+    if data.startswith(b"-----BEGIN"):
+        inner = PEM.search(data.decode("ascii", "replace"))
+        return pem_kind(inner) if inner else None
     return "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def pem_kind(block: re.Match) -> str | None:
+    label, headers, body = block.groups()
+    body = NOT_KEY.sub("", body)
+    if "PRIVATE" in label and "ENCRYPTED" in headers:  # nothing inside can be read, but ciphers fill blocks
+        data = decoded(body)
+        return "der_key" if len(data) >= 32 and len(data) % 8 == 0 else None
+    return key_kind(body)
+
+
 def find_secrets(text: str) -> list[Span]:
     """All spans (kind, start, end), by start and then by the order of KINDS."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -117,7 +129,7 @@ def find_secrets(text: str) -> list[Span]:
     blocks = []
     if "-----BEGIN" in text:
         for m in PEM.finditer(text):
-            if kind := key_kind(NOT_KEY.sub("", m[2])):
+            if kind := pem_kind(m):
                 blocks.append((kind, m.start(), m.end()))
     for m in ENCODED.finditer(text):
         if not any(a <= m.start() < b for _, a, b in blocks) and (kind := key_kind(m[0])):

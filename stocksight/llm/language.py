@@ -8,11 +8,11 @@ classifiers counting most. A narrow win is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from stocksight.llm.tables import read_documents
 FEATURES = 4096
 PREDICTION = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()).add("ambiguous", T.BooleanType())
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Letters in lower case, everything else of ASCII as a space.
 FOLD = bytes(ord(chr(b).lower()) if chr(b).isalpha() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
