@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.operators import approx, quality, series
+from stocksight.operators import approx, quality, repairs, series
 from stocksight.plans.common import Inputs
 from stocksight.session import output_dir
 from stocksight.sources.sinks import write_parquet
@@ -87,6 +87,20 @@ def load_fact_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)))
 
 
+def repair_unknown_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match the fact's unknown ids to the master tables, and write the fact with those repaired that have one nearest id.
+
+    Returns the matches, as written.
+    """
+    inp = Inputs(spark, data_dir)
+    out = out_dir.rstrip("/") if out_dir else output_dir(spark, "repaired-fact")
+    matches = repairs.match_unknown_ids(inp.fact, inp.products, inp.districts)
+    write_parquet(matches, f"{out}/id_repairs")
+    written = spark.read.schema(matches.schema).parquet(f"{out}/id_repairs")
+    write_parquet(repairs.repaired_fact(inp.fact, written), f"{out}/consumption_monthly")
+    return written
+
+
 def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and longest stockout runs per product-district series."""
     return series.stockout_streaks(Inputs(spark, data_dir).fact)
