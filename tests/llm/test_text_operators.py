@@ -43,7 +43,7 @@ OPERATORS = {
     "secrets": credentials.scan_secrets,
     "repeats": repeats.remove_repeats,
     "bpe": lambda d: bpe.encode_documents(d, tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")),
-    "personal data": lambda d: personal.scan_personal_data(d, np.zeros((12, 4)) - 9),
+    "personal data": lambda d: personal.scan_personal_data(d, personal.fit_personal_data(d)),
     "quality": quality.apply_quality_rules,
     "language": lambda d: d.select(language.predict_language(d["text"], language.fit_languages(d))),
 }
@@ -233,7 +233,7 @@ def test_personal_data_patterns_match_plain_regular_expressions():
 def test_model_separates_adjacent_card_numbers():
     cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
     texts = [f"pay {c} now, {n} items of 2021" for c in cards for n in range(9)]
-    weights = personal.train(texts)
+    weights = personal.train([place for text in texts for place in personal.labelled_places(text)])
     text = f"use {cards[0]} {cards[1]} today"
     assert [text[a:b] for _, a, b in personal.find_personal_data(text, weights)] == cards[:2]
 
