@@ -90,6 +90,7 @@ def demand_levels(fact: DataFrame) -> DataFrame:
             (F.aggregate(s, F.lit(0.0), lambda total, r: total + r["y"]) / F.size(s)).alias("level"),
         ),
     )
-    each = cut.select(*PAIR_SERIES, levels.alias("levels")).select(*PAIR_SERIES, "levels", F.posexplode("levels").alias("at", "span"))
+    # Every series has a span. The outer form adds no filter, which would run the search twice.
+    each = cut.select(*PAIR_SERIES, levels.alias("levels")).select(*PAIR_SERIES, "levels", F.posexplode_outer("levels").alias("at", "span"))
     before = F.when(F.col("at") > 0, F.get("levels", F.col("at") - 1)["level"])
     return each.select(*PAIR_SERIES, "span.*", (F.col("span.level") - before).alias("change"))

@@ -64,6 +64,11 @@ def test_levels_of_planted_series(spark):
     assert got[0][5:] == (50.0, None) and got[2][5] == 100.5 and got[2][6] == pytest.approx(100.5 - 136 / 13)
 
 
+def test_series_are_searched_once(spark):
+    plan = supply.demand_change_points(spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_levels_cover_every_long_series(spark):
     rows = supply.demand_change_points(spark, scale_dir("odd")).groupBy("product_id", "district_id").sum("n_months")
     want = duck_for(scale_dir("odd")).execute(
