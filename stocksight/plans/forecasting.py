@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksight import schemas
 from stocksight.operators import features as feat
-from stocksight.operators import forecast, known, kpis
+from stocksight.operators import forecast, known, kpis, nowcast
 from stocksight.plans.common import Inputs
 from stocksight.session import output_dir
 from stocksight.sources.sinks import write_parquet
@@ -101,3 +101,11 @@ def forecast_by_district_backtest(spark: SparkSession, data_dir: str) -> DataFra
 def backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the previous-month forecast on figures as known at the time, against corrected ones."""
     return known.known_backtest(Inputs(spark, data_dir).reports)
+
+
+def nowcast_consumption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate the final consumption of months whose reports are still coming in; write and return the estimates."""
+    out = out_dir.rstrip("/") if out_dir else output_dir(spark, "nowcast")
+    estimates = nowcast.nowcast_consumption(Inputs(spark, data_dir).reports)
+    write_parquet(estimates, f"{out}/nowcast")
+    return spark.read.schema(estimates.schema).parquet(f"{out}/nowcast")
