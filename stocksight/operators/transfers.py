@@ -9,6 +9,10 @@ two cubes span the sphere.
 Donors of a cube are also parted by how much they can spare. A summary of the cubes shows
 which parts hold enough, so districts that can't help are not compared, even when every
 district stocks the product.
+
+Needs, donors and cubes grow with the fact, and a need has 27 rows once its cubes are listed.
+Spark judges their size by the small files that they come from and would broadcast them through
+the driver, so their joins are sort-merge joins.
 """
 
 from __future__ import annotations
@@ -66,11 +70,11 @@ def _nearest_within(needs: DataFrame, donors: DataFrame, edge: float) -> DataFra
     around = needs.select("*", *_cube(edge))
     for axis in ("x", "y", "z"):
         around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + F.lit(k) for k in (-1, 0, 1)])))
-    able = around.join(summary, cubes).where("most >= needed_units")
+    able = around.join(summary.hint("merge"), cubes).where("most >= needed_units")
     giving = placed.select(
         *cubes, "part", "margin", F.col("district_id").alias("donor"), F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon")
     )
-    met = able.join(giving, [*cubes, "part"]).where("margin >= needed_units AND donor != district_id")
+    met = able.join(giving.hint("merge"), [*cubes, "part"]).where("margin >= needed_units AND donor != district_id")
     km = great_circle_km(F.col("lat"), F.col("lon"), F.col("donor_lat"), F.col("donor_lon"))
     return met.groupBy(*PAIR).agg(F.min(F.struct(km.alias("km"), "donor")).alias("best"))
 
@@ -99,11 +103,11 @@ def emergency_transfers(fact: DataFrame, districts: DataFrame) -> DataFrame:
         sure = best if edge == EDGES[-1] else best.where(straight < edge * (1 - 1e-9))
         found.append(sure)
         if edge != EDGES[-1]:
-            open_needs = kept(open_needs.join(sure, PAIR, "left_anti"), "open-needs")
+            open_needs = kept(open_needs.join(sure.hint("merge"), PAIR, "left_anti"), "open-needs")
             if open_needs.isEmpty():
                 break
     donors_found = reduce(DataFrame.unionByName, found)
-    return needs.join(donors_found, PAIR, "left").select(
+    return needs.join(donors_found.hint("merge"), PAIR, "left").select(
         *PAIR, "needed_units", F.col("best.donor").alias("donor_district_id"), F.col("best.km").alias("distance_km")
     )
 

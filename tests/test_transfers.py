@@ -52,3 +52,13 @@ def test_places_all_over_the_sphere(spark):
     want = rows_of_duck(con, transfers.EMERGENCY_TRANSFERS_SQL)
     assert sum(r[3] is not None for r in got) > 50
     assert_same_rows(by_distance(got), by_distance(want), rel=1e-7)
+
+
+def test_growing_tables_are_not_broadcast(spark, capsys):
+    """A need has 27 rows in the search, so a small file of needs can fill the driver if it is broadcast."""
+    needs = spark.createDataFrame([("P", "A", 5, 0.1, 0.1)], "product_id string, district_id string, needed_units long, lat double, lon double")
+    donors = spark.createDataFrame([("P", "B", 9, 0.1, 0.2)], "product_id string, district_id string, margin long, lat double, lon double")
+    best = transfers._nearest_within(needs, donors, 0.5)
+    best.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["best"]["donor"] for r in best.collect()] == ["B"]
