@@ -1,40 +1,42 @@
 """The current submission of every key, with state that ends with the key's deadline.
 
-Districts may report a month until a limit after its start. Each key's state holds its
-latest submission so far and a timer. Once the stream's clock, the watermark over submission
-times, has passed the deadline, the timer drops the state, so that memory follows the months
+Districts may report a month until a limit after its start. Spark's state store holds the
+latest submission so far of each key. Once the stream's clock, the latest submission time seen,
+has passed the deadline, the watermark drops the state, so that memory follows the months
 still open, not all months ever reported. The rows of expired keys stay in the table.
+
+The watermark follows one event time, which is part of the state's key. For a report, that is
+the start of its month. A second row for each report, a tick, has its submission time. Ticks
+of a day share one state. A report from before its month must not set the clock forward, so
+its event time is its submission day. Such reports have states of their own, which reading
+the table joins with the rest of their key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from stocksight import schemas
 from stocksight.session import output_dir
 from stocksight.streaming.reports_stream import (
     KEY,
     LATEST_COLUMNS,
+    LATEST_SCHEMA,
     MEASURES,
+    STAMP,
     _run_to_end,
     _WINNERS_SQL,
-    read_latest_reports,
+    greatest_rows,
+    read_log,
     report_source,
     run_stream,
 )
 
 LIMIT_DAYS = 365
-DAY_MS = 86_400_000
 # Submissions may be this much out of order. It also covers the distance of any time zone to UTC.
 SLACK_DAYS = 1
-STATE = "submitted string, report_id long, payload string, n long"
-MEASURE_FIELDS = ", ".join(f"{schemas.FACT[c].name} {schemas.FACT[c].dataType.simpleString()}" for c in MEASURES)
+TABLE_SCHEMA = T.StructType([*LATEST_SCHEMA.fields, T.StructField("event_day", T.DateType())])
 
 
 def on_time(reports: DataFrame, limit_days: int = LIMIT_DAYS) -> DataFrame:
@@ -44,44 +46,41 @@ def on_time(reports: DataFrame, limit_days: int = LIMIT_DAYS) -> DataFrame:
 
 
 def latest_with_expiry(reports: DataFrame, limit_days: int = LIMIT_DAYS) -> DataFrame:
-    """Per changed key of a stream: the latest on-time submission and their number."""
-    slots = on_time(reports, limit_days).select(
-        *KEY,
-        F.col("submitted_at").cast("timestamp").alias("clock"),
-        # Text of fixed width sorts like the time, and whole numbers with NULLs pass through JSON unharmed.
-        F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted"),
-        "report_id",
-        F.to_json(F.struct(*MEASURES)).alias("payload"),
+    """Per changed key and event day of a stream: the latest on-time submission and their number."""
+    submitted = F.to_date("submitted_at")
+    report = F.struct(F.least("month", submitted).alias("event_day"), F.lit(False).alias("tick"))
+    tick = F.struct(submitted.alias("event_day"), F.lit(True).alias("tick"))
+    rows = on_time(reports, limit_days).withColumn("row", F.explode(F.array(report, tick)))
+    rows = rows.select(
+        F.col("row.event_day").cast("timestamp").alias("event_time"),
+        *[F.when(~F.col("row.tick"), F.col(c)).alias(c) for c in KEY],
+        *STAMP,
+        *MEASURES,
+        "row.tick",
     )
-
-    def remember(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        *best, n = state.get if state.exists else ("", -1, "", 0)
-        best = tuple(best)
-        for rows in batches:
-            best = max(best, *zip(rows["submitted"], rows["report_id"].tolist(), rows["payload"]))
-            n += len(rows)
-        state.update((*best, n))
-        deadline = ((key[2] - date(1970, 1, 1)).days + limit_days + 2 * SLACK_DAYS) * DAY_MS
-        state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([(*key, *best, n)], columns=[*KEY, "submitted", "report_id", "payload", "n"])
-
-    changed = (
-        slots.withWatermark("clock", f"{SLACK_DAYS} days")
-        .groupBy(*KEY)
-        .applyInPandasWithState(
-            remember, f"product_id string, district_id string, month date, {STATE}", STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
+    latest = (
+        rows.withWatermark("event_time", f"{limit_days + 2 * SLACK_DAYS} days")
+        .groupBy("event_time", *KEY)
+        .agg(F.max(F.struct(*STAMP, *MEASURES)).alias("w"), F.count("*").alias("n_submissions"), F.bool_and("tick").alias("tick"))
     )
-    return changed.select(
+    # Ticks are told by an aggregate, as Spark would move a test of the key ahead of the watermark.
+    return latest.where("NOT tick").select(
         *KEY,
-        F.from_json("payload", MEASURE_FIELDS).alias("m"),
-        "report_id",
-        F.col("submitted").cast("timestamp_ntz").alias("submitted_at"),
-        F.col("n").alias("n_submissions"),
-    ).select(*KEY, "m.*", "report_id", "submitted_at", "n_submissions")
+        *[F.col(f"w.{c}").alias(c) for c in MEASURES],
+        "w.report_id",
+        "w.submitted_at",
+        "n_submissions",
+        F.to_date("event_time").alias("event_day"),
+    )
+
+
+def read_on_time_reports(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of every key, with all its on-time submissions counted."""
+    # One shuffle by key serves both steps.
+    rows = read_log(spark, table, TABLE_SCHEMA).repartition(*KEY)
+    parts = greatest_rows(rows, [*KEY, "event_day"], ["n_submissions"])
+    latest = parts.groupBy(*KEY).agg(F.max(F.struct(*STAMP, *MEASURES)).alias("w"), F.sum("n_submissions").alias("n_submissions"))
+    return latest.select(*KEY, "w.*", "n_submissions").select(*LATEST_COLUMNS)
 
 
 def run_latest_with_expiry(reports: DataFrame, table: str, checkpoint: str, limit_days: int = LIMIT_DAYS):
@@ -97,7 +96,7 @@ def stream_latest_reports_with_lateness(
     """Keep the latest on-time submission of every key as reports stream in; return the current table."""
     out = out_dir.rstrip("/") if out_dir else output_dir(spark, "on-time-reports")
     run_latest_with_expiry(report_source(spark, data_dir), f"{out}/latest_reports", f"{out}/_checkpoint", limit_days)
-    return read_latest_reports(spark, f"{out}/latest_reports").select(*LATEST_COLUMNS)
+    return read_on_time_reports(spark, f"{out}/latest_reports")
 
 
 ON_TIME_REPORTS_SQL = f"""
