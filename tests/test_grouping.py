@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from stocksight import schemas
-from stocksight.operators import features
+from stocksight.operators import features, levels
 
 
 def _exchanges(capsys, frame) -> int:
@@ -15,3 +15,4 @@ def _exchanges(capsys, frame) -> int:
 def test_series_are_shuffled_once(spark, capsys):
     fact = spark.createDataFrame([], schemas.FACT)
     assert _exchanges(capsys, features.series_features_by_district(fact)) == 1
+    assert _exchanges(capsys, levels.demand_levels(fact)) == 1
