@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from stocksight import schemas
-from stocksight.operators import features, levels
+from stocksight.operators import features, levels, quality
 
 
 def _exchanges(capsys, frame) -> int:
@@ -16,3 +16,9 @@ def test_series_are_shuffled_once(spark, capsys):
     fact = spark.createDataFrame([], schemas.FACT)
     assert _exchanges(capsys, features.series_features_by_district(fact)) == 1
     assert _exchanges(capsys, levels.demand_levels(fact)) == 1
+
+
+def test_keys_are_shuffled_before_they_are_counted(spark, capsys):
+    tables = {t: spark.createDataFrame([], schemas.INPUTS[t]) for t in quality.PRIMARY_KEYS}
+    quality.check_primary_keys(tables).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_COL") == len(tables)
