@@ -22,3 +22,9 @@ def test_keys_are_shuffled_before_they_are_counted(spark, capsys):
     tables = {t: spark.createDataFrame([], schemas.INPUTS[t]) for t in quality.PRIMARY_KEYS}
     quality.check_primary_keys(tables).explain()
     assert capsys.readouterr().out.count("REPARTITION_BY_COL") == len(tables)
+
+
+def test_joined_rows_are_shuffled_before_they_are_counted(spark, capsys):
+    fact, products = (spark.createDataFrame([], schemas.INPUTS[t]) for t in ("consumption_monthly", "products"))
+    quality.quality_by_district(fact, products).explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
