@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stocksight.operators import features as feat
 from stocksight.operators import forecast
-from stocksight.operators.boosting import fit_predict, fit_predict_many
+from stocksight.operators.boosting import fit_many, fit_predict, fit_predict_many
 from stocksight.plans import forecasting
 from tests.conftest import scale_dir
 
@@ -125,6 +126,17 @@ def test_boosting_matches_brute_force(seed):
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
 
 
+def test_fit_needs_little_memory_beside_its_rows():
+    rng = np.random.default_rng(3)
+    series = np.repeat(np.arange(2000), 30)
+    X, y = rng.normal(size=(len(series), 11)), rng.normal(size=len(series))
+    tracemalloc.start()
+    fit_many(X, y, series, 2000, n_trees=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * X.nbytes
+
+
 def test_batched_fit_equals_single_series_fit():
     rng = np.random.default_rng(7)
     Xs, ys, Xts = [], [], []
