@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from stocksight import schemas
-from stocksight.operators import features, levels, quality
+from stocksight.operators import alerts, features, levels, quality, spread
 
 
 def _exchanges(capsys, frame) -> int:
@@ -28,3 +28,16 @@ def test_joined_rows_are_shuffled_before_they_are_counted(spark, capsys):
     fact, products = (spark.createDataFrame([], schemas.INPUTS[t]) for t in ("consumption_monthly", "products"))
     quality.quality_by_district(fact, products).explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def _grows(capsys, monkeypatch, spark, job) -> bool:
+    """Whether ``job`` shuffles 40 rows into 20 tasks where a task may have two."""
+    monkeypatch.setattr(spread, "TASK_ROWS", 2)
+    fact = spark.createDataFrame([(f"p{i}", "d", None, 1, 1, 1, 1, 0, 0.0) for i in range(40)], schemas.FACT)
+    capsys.readouterr()
+    job(fact).explain()
+    return ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_alert_accuracy_takes_more_tasks_for_more_rows(capsys, monkeypatch, spark):
+    assert _grows(capsys, monkeypatch, spark, alerts.alert_accuracy)
