@@ -41,3 +41,7 @@ def _grows(capsys, monkeypatch, spark, job) -> bool:
 
 def test_alert_accuracy_takes_more_tasks_for_more_rows(capsys, monkeypatch, spark):
     assert _grows(capsys, monkeypatch, spark, alerts.alert_accuracy)
+
+
+def test_demand_levels_take_more_tasks_for_more_rows(capsys, monkeypatch, spark):
+    assert _grows(capsys, monkeypatch, spark, levels.demand_levels)
