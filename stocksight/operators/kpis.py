@@ -31,19 +31,22 @@ PRODUCT_MONTH_KEY = ["product_id", "product_name", "category", "criticality", "m
 
 
 def district_monthly(e: DataFrame) -> DataFrame:
-    """Monthly totals per district; rows with a NULL key part (unknown districts) drop."""
-    return (
-        _not_null(e, DISTRICT_MONTH_KEY)
-        .groupBy(*DISTRICT_MONTH_KEY)
-        .agg(
-            sum_or_zero("consumption").alias("total_consumption"),
-            sum_or_zero("consumption_value").alias("total_value"),
-            F.avg("fill_rate").alias("avg_fill_rate"),
-            sum_or_zero("stockout").alias("stockout_count"),
-            F.avg("stockout").alias("stockout_rate"),
-            F.count_distinct("product_id").alias("n_products"),
-        )
+    """Monthly totals per district; rows with a NULL key part (unknown districts) drop.
+
+    ``e`` joins each fact row to every entry of its district, so all entries of a district have the same products.
+    """
+    rows = _not_null(e, DISTRICT_MONTH_KEY)
+    totals = rows.groupBy(*DISTRICT_MONTH_KEY).agg(
+        sum_or_zero("consumption").alias("total_consumption"),
+        sum_or_zero("consumption_value").alias("total_value"),
+        F.avg("fill_rate").alias("avg_fill_rate"),
+        sum_or_zero("stockout").alias("stockout_count"),
+        F.avg("stockout").alias("stockout_rate"),
     )
+    # Products are counted apart, as a distinct count beside the totals would shuffle whole rows, twice.
+    place = ["district_id", "month"]
+    products = rows.select(*place, "product_id").repartition(*place).groupBy(*place).agg(F.count_distinct("product_id").alias("n_products"))
+    return totals.join(products, place).select(*totals.columns, "n_products")
 
 
 def product_monthly(e: DataFrame) -> DataFrame:

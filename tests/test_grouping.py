@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from stocksight import schemas
-from stocksight.operators import alerts, features, levels, quality, spread
+from stocksight.operators import alerts, features, kpis, levels, quality, spread
+from stocksight.operators.enrich import enrich
 
 
 def _exchanges(capsys, frame) -> int:
@@ -30,6 +34,21 @@ def test_joined_rows_are_shuffled_before_they_are_counted(spark, capsys):
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
 
 
+def test_district_totals_shuffle_no_whole_rows(spark, capsys):
+    day = date(2025, 1, 1)
+    facts = [("a", "d", day, 1, 1, 1, 1, 0, 0.0), ("a", "d", day, 2, 1, 1, 1, 0, 0.0), (None, "d", day, 3, 1, 1, 1, 0, 0.0), ("b", "d", day, 4, 1, 1, 1, 0, 0.0)]
+    # The district is listed twice under different names, and once more without one.
+    places = [("d", "North", 1, 1.0, 1.0), ("d", "South", 1, 1.0, 1.0), ("d", None, 1, 1.0, 1.0)]
+    inputs = {"consumption_monthly": facts, "products": [], "districts": places}
+    totals = kpis.district_monthly(enrich(*[spark.createDataFrame(rows, schemas.INPUTS[t]) for t, rows in inputs.items()]))
+    assert sorted((r["name"], r["total_consumption"], r["n_products"]) for r in totals.collect()) == [("North", 10, 2), ("South", 10, 2)]
+    capsys.readouterr()
+    kpis.district_monthly(spark.createDataFrame([], schemas.ENRICHED)).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*product_id", plan)
+
+
 def _grows(capsys, monkeypatch, spark, job) -> bool:
     """Whether ``job`` shuffles 40 rows into 20 tasks where a task may have two."""
     monkeypatch.setattr(spread, "TASK_ROWS", 2)
