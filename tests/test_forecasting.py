@@ -126,6 +126,13 @@ def test_boosting_matches_brute_force(seed):
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
 
 
+def test_rows_of_equal_demand_are_not_divided_further():
+    X = np.arange(12.0)[:, None]
+    y = np.where(X[:, 0] < 6, 1000.1, 3000.7)
+    trees = fit_many(X, y, np.zeros(12, dtype=int), 1, n_trees=5)
+    assert ((trees.feature >= 0).sum(axis=2) == 1).all()
+
+
 def test_fit_needs_little_memory_beside_its_rows():
     rng = np.random.default_rng(3)
     series = np.repeat(np.arange(2000), 30)
