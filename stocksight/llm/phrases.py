@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.llm.hashing import stretch_hashes
@@ -83,6 +83,18 @@ def _places_differ() -> Column:
     return (F.min("row") != F.max("row")) | (F.min("start") != F.max("start"))
 
 
+def _recurring(stretches: DataFrame, crowd: int) -> DataFrame:
+    """anchor, row, start, width and ``crowded`` of the stretches whose anchor stands at more than one place.
+
+    Stretches are by far the most rows of the job, so they are shuffled only once.
+    """
+    alike = Window.partitionBy("anchor")
+    differ = [F.min(c).over(alike) != F.max(c).over(alike) for c in ("row", "start")]
+    crowded = F.bit_count(F.bit_or("kind").over(alike)) > crowd
+    marked = stretches.withColumns({"recurs": differ[0] | differ[1], "crowded": crowded})
+    return marked.where("recurs").drop("recurs", "kind")
+
+
 def _lettered(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """key, doc, row, start, letters and checks of the wanted stretches.
 
@@ -241,11 +253,7 @@ def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 62) -> Da
     ``crowd`` of 64 bits, which takes some 200 different texts. This doesn't change the result.
     """
     rows = _rows(docs)
-    every = stored(_anchored(rows, words), "anchored-stretches")
-    anchors = every.groupBy("anchor").agg(
-        _places_differ().alias("recurs"), (F.bit_count(F.bit_or("kind")) > crowd).alias("crowded")
-    )
-    wanted = every.drop("kind").join(anchors.where("recurs").drop("recurs"), "anchor")
+    wanted = _recurring(_anchored(rows, words), crowd)
     found = _located(stored(_lettered(rows, wanted, words), "lettered-texts"), words)
     cuts = found.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set(F.struct("start", "run")).alias("cuts"))
 

@@ -63,3 +63,21 @@ def test_corpus_of_the_test_tables(spark):
     got = phrases.remove_later_copies(spark.createDataFrame(docs, "doc_id long, text string"))
     assert sorted(map(tuple, got.collect())) == plain_removal([tuple(r) for r in docs], 20)
     assert phrases.remove_corpus_phrases(spark, folder).count() == len(docs)
+
+
+def test_stretches_are_shuffled_once(spark, monkeypatch):
+    plans, keep = [], phrases.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    monkeypatch.setattr(phrases, "stored", noted)
+    docs = spark.createDataFrame(list(enumerate(some_texts())), "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables aren't broadcast either
+        phrases.remove_later_copies(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(plan.count("hashpartitioning(anchor") for plan in plans) == 1
