@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.llm.hashing import stretch_hashes
@@ -78,11 +78,6 @@ def _anchored(rows: DataFrame, words: int) -> DataFrame:
 STRETCH_NAMES = ["anchor", "kind", "row", "start", "width"]
 
 
-def _places_differ() -> Column:
-    """Whether the rows of a group stand at more than one place; equal rows share theirs."""
-    return (F.min("row") != F.max("row")) | (F.min("start") != F.max("start"))
-
-
 def _recurring(stretches: DataFrame, crowd: int) -> DataFrame:
     """anchor, row, start, width and ``crowded`` of the stretches whose anchor stands at more than one place.
 
@@ -203,7 +198,7 @@ class PhraseBook:
 def _located(texts: DataFrame, words: int) -> DataFrame:
     """row, start and run: windows of the texts that also start earlier."""
     place = F.struct("doc", "row", "start")
-    kinds = texts.groupBy("key", "letters", "checks").agg(F.min(place).alias("first"), _places_differ().alias("repeated"))
+    kinds = texts.groupBy("key", "letters", "checks").agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeated"))
     shards = max(1, texts.count() // SHARD_TEXTS)
     shard = F.pmod(F.xxhash64("key"), F.lit(shards))
     shares = stored(
@@ -254,7 +249,7 @@ def remove_later_copies(docs: DataFrame, words: int = 20, crowd: int = 62) -> Da
     """
     rows = _rows(docs)
     wanted = _recurring(_anchored(rows, words), crowd)
-    found = _located(stored(_lettered(rows, wanted, words), "lettered-texts"), words)
+    found = _located(stored(_lettered(rows, wanted, words), "lettered-texts", "zstd"), words)
     cuts = found.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set(F.struct("start", "run")).alias("cuts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

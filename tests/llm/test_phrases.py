@@ -68,9 +68,9 @@ def test_corpus_of_the_test_tables(spark):
 def test_stretches_are_shuffled_once(spark, monkeypatch):
     plans, keep = [], phrases.stored
 
-    def noted(df, name):
+    def noted(df, *args):
         plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return keep(df, name)
+        return keep(df, *args)
 
     monkeypatch.setattr(phrases, "stored", noted)
     docs = spark.createDataFrame(list(enumerate(some_texts())), "doc_id long, text string")
